@@ -7,8 +7,6 @@ Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,16 +42,19 @@ def is_valid_change(action: Column | str = "action", pl_from: Column | str = "pl
     return F.coalesce(ok, F.lit(False))
 
 
-def _normal_form_one(title: str | None) -> str | None:
-    if title is None:
-        return None
-    text = unicodedata.normalize("NFC", title).replace(" ", "_").strip("_")
-    return text[:1].upper() + text[1:]
+def _normal_form_udf():
+    """The pandas UDF, built in a closure so that it ships to workers by value."""
+
+    def normal_form(titles: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(title: str) -> str:
+            text = unicodedata.normalize("NFC", title).replace(" ", "_").strip("_")
+            return text[:1].upper() + text[1:]
 
+        return titles.map(one, na_action="ignore")
 
-@F.pandas_udf(StringType())
-def _normal_form(titles: pd.Series) -> pd.Series:
-    return titles.map(_normal_form_one, na_action="ignore")
+    return F.pandas_udf(normal_form, StringType())
 
 
 def title_normal_form(title: Column | str) -> Column:
@@ -62,4 +63,4 @@ def title_normal_form(title: Column | str) -> Column:
     Unicode NFC, spaces as underscores, no leading or trailing underscores,
     first character upper-cased.
     """
-    return _normal_form(col_or_name(title))
+    return _normal_form_udf()(col_or_name(title))

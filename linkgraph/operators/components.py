@@ -268,3 +268,39 @@ def _one_round(edges: DataFrame, labels: DataFrame, k: int) -> DataFrame:
         F.when(improved, F.lit(k)).otherwise(F.col("settle_round")).alias("settle_round"),
         improved.alias("changed"),
     )
+
+
+def update_components(
+    old_pairs: DataFrame,
+    old_labels: DataFrame,
+    new_pairs: DataFrame,
+    work_dir: str,
+    **kwargs,
+) -> DataFrame:
+    """Component labels of ``new_pairs`` from those of ``old_pairs``, recomputing only what changed.
+
+    A component none of whose pairs changed keeps its labels.  Every other
+    old component, and every vertex of an added pair, is relabelled by running
+    the loop on the new pairs among those vertices: an unchanged pair with one
+    end there has both ends there, and an added pair has both ends touched, so
+    that subgraph is closed.  Vertices left without a pair get no row.
+    Output ``(pageid, component_id)``, equal to a full recomputation.
+    """
+    key = ["page_a", "page_b"]
+    old_p = non_null_pairs(old_pairs.select(*key))
+    new_p = non_null_pairs(new_pairs.select(*key))
+    added = new_p.join(old_p, key, "left_anti")
+    removed = old_p.join(new_p, key, "left_anti")
+    touched = vertices(added.unionByName(removed))
+    labels = old_labels.select("pageid", "component_id")
+    hit_components = labels.join(touched, "pageid", "left_semi").select("component_id").distinct()
+    affected = (
+        labels.join(hit_components, "component_id", "left_semi")
+        .select("pageid")
+        .unionByName(touched)
+        .distinct()
+    )
+    sub_pairs = new_p.join(affected.withColumnRenamed("pageid", "page_a"), "page_a", "left_semi")
+    relabelled = connected_components(sub_pairs, work_dir, **kwargs).labels.select("pageid", "component_id")
+    kept = labels.join(affected, "pageid", "left_anti")
+    return kept.unionByName(relabelled)

@@ -152,25 +152,27 @@ def rewritten_edges(
     targets: DataFrame,
     rmap: DataFrame,
     target_column: str = "page_id",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """``apply_redirects(link_edges(pagelinks, targets), rmap)`` with one fewer big shuffle.
 
     The target side is rewritten on the small dimension tables first (targets
     joined with the map), so the link table is joined twice rather than three
     times.  The result is the same multiset of ``(source_final, target_final)``.
-    ``target_column`` names the ``targets`` column used as the edge target.
+    ``target_column`` names the ``targets`` column used as the edge target;
+    ``carry`` names link-table columns to keep on every edge.
     """
     dst_map = rmap.select(F.col("rd_source").alias("_dst_key"), F.col("rd_target").alias("_dst_to"))
     t = targets.select("lt_id", F.col(target_column).alias("_target"))
     final_targets = t.join(dst_map, t._target == dst_map._dst_key, "left").select(
         "lt_id", F.coalesce("_dst_to", "_target").alias("target_final")
     )
-    links = pagelinks.select("pl_from", "pl_target_id")
+    links = pagelinks.select("pl_from", "pl_target_id", *carry)
     edges = links.join(final_targets, links.pl_target_id == final_targets.lt_id, "inner")
     src_map = rmap.select(F.col("rd_source").alias("_src_key"), F.col("rd_target").alias("_src_to"))
     out = edges.join(src_map, edges.pl_from == src_map._src_key, "left")
     return out.select(
-        F.coalesce("_src_to", "pl_from").alias("source_final"), F.col("target_final")
+        F.coalesce("_src_to", "pl_from").alias("source_final"), F.col("target_final"), *carry
     )
 
 

@@ -42,13 +42,15 @@ def graph_edges(
     chains: bool = False,
     max_hops: int = 8,
     target_key: str = "page_id",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Redirect-rewritten link edges ``(source_final, target_final)``, repeats kept.
 
     ``namespaces`` limits the pages link targets may resolve to,
     ``redirect_namespaces`` the redirect destinations.  ``chains`` follows
     redirect chains up to ``max_hops`` instead of one hop.  ``target_key="lt_id"``
-    keeps the link-target ID as the edge target.
+    keeps the link-target ID as the edge target.  ``carry`` keeps columns of
+    the link table on every edge.
     """
     targets = resolve_link_targets(t.linktarget, t.page, namespaces)
     rmap = redirect_map(t.redirect, t.page, redirect_namespaces)
@@ -56,10 +58,10 @@ def graph_edges(
         rmap = redirect_chains(rmap, max_hops)
     if target_key == "lt_id":
         targets = targets.select("lt_id", targets.lt_id.alias("lt_target"))
-        return rewritten_edges(t.pagelinks, targets, rmap, target_column="lt_target")
+        return rewritten_edges(t.pagelinks, targets, rmap, target_column="lt_target", carry=carry)
     if target_key != "page_id":
         raise ValueError("target_key must be 'page_id' or 'lt_id'")
-    return rewritten_edges(t.pagelinks, targets, rmap)
+    return rewritten_edges(t.pagelinks, targets, rmap, carry=carry)
 
 
 def mutual_links(

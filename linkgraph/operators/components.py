@@ -144,9 +144,17 @@ def connected_components(
     fmt: str = "parquet",
     first: str = "page_a",
     second: str = "page_b",
+    method: str = "propagation",
 ) -> ComponentsRun:
     """Label every vertex of a pair table with the smallest ID in its component.
 
+    ``method="propagation"`` runs synchronous minimum-label rounds, so round k
+    leaves the smallest ID within k hops and ``settle_round`` is the hop
+    distance to the component's smallest vertex.  ``method="shortcut"`` also
+    replaces each label by its label's label at the start of every round
+    (pointer jumping), which gives the same final labels in fewer rounds on
+    long paths; its rounds and ``settle_round`` then count those rounds.
+
     ``pairs`` may hold NULL ends (dropped), repeats and either orientation.
     ``work_dir`` receives the edge list and per-round labels; ``snapshot_dir``
     (default ``<work_dir>/snapshots``) receives the named snapshots, written in
@@ -155,6 +163,8 @@ def connected_components(
     """
     if checkpoint_interval < 1:
         raise ValueError("checkpoint_interval must be at least 1")
+    if method not in ("propagation", "shortcut"):
+        raise ValueError("method must be 'propagation' or 'shortcut'")
     if max_iterations is not None and max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
     spark = pairs.sparkSession
@@ -204,21 +214,28 @@ def connected_components(
     try:
         while not converged:
             k += 1
-            new_labels = _one_round(stored_edges, labels, k)
+            if method == "shortcut":
+                new_labels = _one_shortcut_round(stored_edges, labels, k)
+            else:
+                new_labels = _one_round(stored_edges, labels, k)
             obs = Observation(f"round_{k}")
-            new_labels = new_labels.observe(obs, F.count_if("changed").alias("changes"))
+            new_labels = new_labels.observe(
+                obs,
+                F.count_if(F.col("settle_round") == k).alias("changes"),
+                F.count_if("changed").alias("lowered"),
+            )
             current_scratch = None
             if k % checkpoint_interval == 0:
                 snapshots.write(new_labels, f"iteration_{k}")
                 written.append(k)
-                changes = int(obs.get["changes"])
+                metrics = obs.get
                 labels = snapshots.read(f"iteration_{k}", schema=ROUND_LABELS)
             else:
                 current_scratch = f"{work_dir}/rounds/round_{k}.parquet"
                 write_table(new_labels, current_scratch)
-                changes = int(obs.get["changes"])
+                metrics = obs.get
                 labels = read_parquet(spark, current_scratch, ROUND_LABELS)
-                if changes == 0:
+                if int(metrics["lowered"]) == 0:
                     snapshots.write(labels, f"iteration_{k}")
                     written.append(k)
                     labels = snapshots.read(f"iteration_{k}", schema=ROUND_LABELS)
@@ -226,8 +243,11 @@ def connected_components(
             if previous_scratch is not None:
                 remove_own_path(spark, previous_scratch)
             previous_scratch = current_scratch
+            changes = int(metrics["changes"])
             trace.append((k, changes))
-            converged = changes == 0
+            # No label was lowered by what it received: every edge now joins
+            # equal labels, the propagation fixpoint.
+            converged = int(metrics["lowered"]) == 0
             if not converged and max_iterations is not None and k >= max_iterations:
                 raise ComponentsDidNotConverge(
                     f"labels still changing after {k} rounds (cap {max_iterations})"
@@ -270,6 +290,45 @@ def _one_round(edges: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _one_shortcut_round(edges: DataFrame, labels: DataFrame, k: int) -> DataFrame:
+    """Round ``k`` with pointer jumping: jump to the label's label, then propagate.
+
+    A vertex sends its label when it changed in the previous round or in this
+    round's jump; ``changed`` marks labels lowered by what was received, which
+    are sent next round.
+    """
+    own = labels.select(
+        F.col("pageid").alias("_v"),
+        F.col("component_id").alias("_c"),
+        "settle_round",
+        F.col("changed").alias("_sent_before"),
+    )
+    of_label = labels.select(F.col("pageid").alias("_p"), F.col("component_id").alias("_pc"))
+    jumped_flag = F.coalesce(F.col("_pc") < F.col("_c"), F.lit(False))
+    jumped = own.join(of_label, own._c == of_label._p, "left").select(
+        "_v",
+        "_c",
+        "settle_round",
+        F.when(jumped_flag, F.col("_pc")).otherwise(F.col("_c")).alias("_c1"),
+        (F.col("_sent_before") | jumped_flag).alias("_send"),
+    )
+    sent = jumped.where("_send").select(F.col("_v").alias("_u"), F.col("_c1").alias("_m1"))
+    received = (
+        edges.join(sent, edges.source_vertex == sent._u, "inner")
+        .groupBy(F.col("target_vertex").alias("_t"))
+        .agg(F.min("_m1").alias("_m"))
+    )
+    joined = jumped.join(received, jumped._v == received._t, "left")
+    lowered = F.coalesce(F.col("_m") < F.col("_c1"), F.lit(False))
+    final = F.when(lowered, F.col("_m")).otherwise(F.col("_c1"))
+    return joined.select(
+        F.col("_v").alias("pageid"),
+        final.alias("component_id"),
+        F.when(final < F.col("_c"), F.lit(k)).otherwise(F.col("settle_round")).alias("settle_round"),
+        lowered.alias("changed"),
+    )
+
+
 def update_components(
     old_pairs: DataFrame,
     old_labels: DataFrame,

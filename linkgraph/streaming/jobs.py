@@ -46,8 +46,12 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change log at ``path`` as a stream with its declared schema."""
-    reader = spark.readStream.schema(LINK_CHANGES)
+    """The change log at ``path`` as a stream with its declared schema.
+
+    ``path`` is one file or a folder whose files (at any depth) are read
+    oldest first, each once.
+    """
+    reader = spark.readStream.schema(LINK_CHANGES).option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(spark, path))
@@ -185,7 +189,7 @@ def run_hourly_activity(
     query.awaitTermination()
     closed = spark.read.schema(HOURLY_SCHEMA).parquet(closed_dir)
     boundary = closed.agg(F.max("window_start")).first()[0]
-    log = spark.read.schema(LINK_CHANGES).parquet(source_path)
+    log = spark.read.schema(LINK_CHANGES).option("recursiveFileLookup", "true").parquet(source_path)
     if boundary is not None:
         log = log.where(F.col("event_time") >= F.lit(boundary) + F.expr("INTERVAL 1 HOUR"))
     tail = changes.hourly_link_activity(changes.valid_changes(log))

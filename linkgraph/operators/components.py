@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkgraph.operators.pairs import non_null_pairs, undirected_edges, vertices
-from linkgraph.schemas import ROUND_LABELS
+from linkgraph.schemas import PAIRS, ROUND_LABELS
 from linkgraph.sources.io import (
     Workspace,
     is_complete,
@@ -171,7 +171,14 @@ def connected_components(
     work_dir = work_dir.rstrip("/")
     snapshot_dir = (snapshot_dir or f"{work_dir}/snapshots").rstrip("/")
 
-    clean = non_null_pairs(pairs.select(F.col(first).alias("page_a"), F.col(second).alias("page_b")))
+    # The pairs are staged once, so the plan that made them runs once; the
+    # edge list and the vertex set are both read from the stored copy.
+    pairs_path = f"{work_dir}/pairs.parquet"
+    write_table(
+        non_null_pairs(pairs.select(F.col(first).alias("page_a"), F.col(second).alias("page_b"))),
+        pairs_path,
+    )
+    clean = read_parquet(spark, pairs_path, PAIRS)
 
     # The edge list, written once; its fingerprint identifies the input graph.
     edges_path = f"{work_dir}/edges.parquet"

@@ -12,7 +12,7 @@ survive a restart without loss or repeats:
   action.  The event-time watermark closes a window three hours after it
   starts; closed windows are appended to a Parquet sink exactly once.
 * :func:`run_streaming_mutual_links` keeps the mutual pairs of the merged link
-  state current, one stored pairs table version per micro-batch.
+  state current: each micro-batch rechecks only the pairs its changes touch.
 
 Queries here run with ``availableNow``: they process what the log holds and
 stop, and a later run continues from the checkpoint.
@@ -206,6 +206,16 @@ def hourly_link_activity(spark: SparkSession, root: str) -> DataFrame:
 # --- mutual links kept current ------------------------------------------------------------------------------
 
 
+def _max_by_order(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest change per link among ``df`` rows (largest event time, then change id)."""
+    return df.groupBy(*keys).agg(
+        F.max_by(
+            F.struct("event_time", "change_id", "action", "pl_from_namespace"),
+            F.struct("event_time", "change_id"),
+        ).alias("_w")
+    ).select(*keys, "_w.*")
+
+
 def run_streaming_mutual_links(
     spark: SparkSession,
     tables: pipeline.DumpTables,
@@ -214,28 +224,107 @@ def run_streaming_mutual_links(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the mutual pairs of the merged link state stored, one version per batch.
-
-    Each batch appends its valid changes to ``<output_root>/changes`` and
-    writes the pairs of the link state after it to
-    ``<output_root>/pairs/batch_id=N``.  The latest link state wins per link,
-    so a re-run batch writes the same version.  Returns the latest version.
+    """Keep the mutual pairs of the merged link state current while changes stream in.
+
+    State under ``output_root``, each micro-batch writing only its own
+    ``batch_id=N`` folders (overwritten when a batch is re-run):
+
+    * ``winners``: the latest valid change per link seen in that batch;
+    * ``edge_deltas``: per rewritten edge, the change in the number of
+      present links that map to it;
+    * ``pair_updates``: for every pair an edge delta touched, whether it is
+      mutual after the batch.
+
+    ``edge_base`` and ``pairs_base`` hold the state before the first change.
+    A batch reads the link winners of earlier batches only for its own links
+    and rechecks only the pairs its flipped links touch, so its work follows
+    the batch, not the whole link table.  Returns the current pairs: the base
+    pairs with the latest update of every touched pair applied.
     """
     out = output_root.rstrip("/")
-    changes_dir, pairs_dir = f"{out}/changes", f"{out}/pairs"
-    versions: list[int] = []
+    key = ["pl_from", "pl_target_id"]
+    winners_dir, deltas_dir, updates_dir = f"{out}/winners", f"{out}/edge_deltas", f"{out}/pair_updates"
+    edge_base_path, pairs_base_path = f"{out}/edge_base.parquet", f"{out}/pairs_base.parquet"
+
+    def proper(edges: DataFrame) -> DataFrame:
+        return edges.where(
+            F.col("source_final").isNotNull()
+            & F.col("target_final").isNotNull()
+            & (F.col("source_final") != F.col("target_final"))
+        )
+
+    if not path_exists(spark, f"{pairs_base_path}/_SUCCESS"):
+        base_links = tables.pagelinks.where(F.col("pl_from").isNotNull()).select(*key).distinct()
+        base_edges = proper(pipeline.graph_edges(pipeline.DumpTables(tables.page, base_links, tables.redirect, tables.linktarget)))
+        base_edges.groupBy("source_final", "target_final").agg(F.count(F.lit(1)).alias("n")).write.mode(
+            "overwrite"
+        ).parquet(edge_base_path)
+        pipeline.mutual_links(tables).write.mode("overwrite").parquet(pairs_base_path)
+    base_keys = tables.pagelinks.where(F.col("pl_from").isNotNull()).select(*key).distinct()
 
     def update_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.where(is_valid_change()).write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
-        applied = (
-            spark.read.parquet(changes_dir)
-            .where(F.col("batch_id") <= batch_id)
-            .select(*LINK_CHANGES.fieldNames())
+        batch_winners = _max_by_order(changes.first_copies(batch.where(is_valid_change())), key)
+        batch_winners.write.mode("overwrite").parquet(f"{winners_dir}/batch_id={batch_id}")
+        mine = spark.read.parquet(f"{winners_dir}/batch_id={batch_id}")
+        if path_exists(spark, winners_dir) and batch_id > 0:
+            earlier = spark.read.parquet(winners_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
+            earlier = _max_by_order(earlier.join(mine.select(*key), key, "left_semi"), key)
+        else:
+            earlier = mine.limit(0)
+        was = (
+            mine.select(*key)
+            .join(earlier.select(*key, F.col("action").alias("_prev")), key, "left")
+            .join(base_keys.withColumn("_base", F.lit(True)), key, "left")
+            .select(*key, F.coalesce(F.col("_prev") == "insert", F.col("_base"), F.lit(False)).alias("_was"))
+        )
+        latest = _max_by_order(mine.unionByName(earlier), key).select(
+            *key, (F.col("action") == "insert").alias("_now")
+        )
+        flipped = was.join(latest, key).where(F.col("_was") != F.col("_now")).select(
+            *key, F.when(F.col("_now"), 1).otherwise(-1).alias("delta")
+        )
+        flipped_tables = pipeline.DumpTables(tables.page, flipped, tables.redirect, tables.linktarget)
+        deltas = (
+            proper(pipeline.graph_edges(flipped_tables, carry=("delta",)))
+            .groupBy("source_final", "target_final")
+            .agg(F.sum("delta").alias("delta"))
         )
-        state = changes.merge_link_changes(tables.pagelinks, changes.first_copies(applied))
-        current = pipeline.DumpTables(tables.page, state, tables.redirect, tables.linktarget)
-        pipeline.mutual_links(current).write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}")
-        versions.append(batch_id)
+        deltas.write.mode("overwrite").parquet(f"{deltas_dir}/batch_id={batch_id}")
+        touched_edges = spark.read.parquet(f"{deltas_dir}/batch_id={batch_id}")
+        touched = touched_edges.select(
+            F.least("source_final", "target_final").alias("page_a"),
+            F.greatest("source_final", "target_final").alias("page_b"),
+        ).distinct()
+        both_ways = touched.select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("page_a").alias("source_final"), F.col("page_b").alias("target_final")),
+                    F.struct(F.col("page_b").alias("source_final"), F.col("page_a").alias("target_final")),
+                )
+            ).alias("e")
+        ).select("e.*")
+        counts = (
+            spark.read.parquet(edge_base_path)
+            .join(both_ways, ["source_final", "target_final"], "left_semi")
+            .select("source_final", "target_final", F.col("n").alias("delta"))
+            .unionByName(
+                spark.read.parquet(deltas_dir)
+                .where(F.col("batch_id") <= batch_id)
+                .join(both_ways, ["source_final", "target_final"], "left_semi")
+                .select("source_final", "target_final", "delta")
+            )
+            .groupBy("source_final", "target_final")
+            .agg(F.sum("delta").alias("n"))
+            .where(F.col("n") > 0)
+        )
+        present = counts.groupBy(
+            F.least("source_final", "target_final").alias("page_a"),
+            F.greatest("source_final", "target_final").alias("page_b"),
+        ).agg(F.count(F.lit(1)).alias("_dirs"))
+        status = touched.join(present, ["page_a", "page_b"], "left").select(
+            "page_a", "page_b", F.coalesce(F.col("_dirs") == 2, F.lit(False)).alias("mutual")
+        )
+        status.write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
 
     query = (
         read_change_stream(spark, source_path, max_files_per_trigger)
@@ -245,10 +334,23 @@ def run_streaming_mutual_links(
         .start()
     )
     query.awaitTermination()
-    if not path_exists(spark, pairs_dir):
-        return pipeline.mutual_links(tables)
-    latest = spark.read.parquet(pairs_dir).agg(F.max("batch_id")).first()[0]
-    return read_parquet(spark, f"{pairs_dir}/batch_id={latest}", PAIRS)
+    return current_pairs(spark, output_root)
+
+
+def current_pairs(spark: SparkSession, output_root: str) -> DataFrame:
+    """The stored pairs after the latest batch: base pairs with each touched pair's latest status."""
+    out = output_root.rstrip("/")
+    base = read_parquet(spark, f"{out}/pairs_base.parquet", PAIRS)
+    updates_dir = f"{out}/pair_updates"
+    if not path_exists(spark, updates_dir):
+        return base
+    latest = (
+        spark.read.parquet(updates_dir)
+        .groupBy("page_a", "page_b")
+        .agg(F.max_by("mutual", "batch_id").alias("mutual"))
+    )
+    kept = base.join(latest, ["page_a", "page_b"], "left_anti")
+    return kept.unionByName(latest.where("mutual").select("page_a", "page_b"))
 
 
 def streaming_mutual_links(spark: SparkSession, root: str) -> DataFrame:

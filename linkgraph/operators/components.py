@@ -7,9 +7,11 @@ ID of the component.
 
 The loop in :func:`connected_components` runs one Spark job per round:
 
-* The undirected edge list is built once, written to the run folder, and kept
-  hash-partitioned by source vertex in the cache, so a round shuffles only the
-  labels, never the edges.
+* The undirected edge list is built once and written to the run folder as a
+  table bucketed by source vertex; every round's labels are written bucketed
+  by vertex into the same number of buckets.  So changed labels meet the
+  edges, and received minima meet the labels, without an exchange of either
+  stored side: a round's only shuffle is the partial-aggregated minima.
 * Only labels that changed in the previous round are sent.  Labels only
   decrease, so the minimum over changed neighbours gives the same labels as
   the full round.
@@ -33,6 +35,7 @@ from pyspark.sql import functions as F
 from linkgraph.operators.pairs import non_null_pairs, undirected_edges, vertices
 from linkgraph.schemas import PAIRS, ROUND_LABELS
 from linkgraph.sources.io import (
+    BucketedStore,
     Workspace,
     is_complete,
     list_children,
@@ -180,6 +183,11 @@ def connected_components(
     )
     clean = read_parquet(spark, pairs_path, PAIRS)
 
+    # The edge list and every round's labels are bucketed by vertex into the
+    # same number of buckets: labels meet edges, and received minima meet
+    # labels, without shuffling the stored side.
+    store = BucketedStore(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
     # The edge list, written once; its fingerprint identifies the input graph.
     edges_path = f"{work_dir}/edges.parquet"
     fp_obs = Observation("edge_fingerprint")
@@ -188,16 +196,12 @@ def connected_components(
         F.count(F.lit(1)).alias("n"),
         F.bit_xor(F.xxhash64("source_vertex", "target_vertex")).alias("h"),
     )
-    write_table(edges, edges_path)
+    stored_edges = store.write(edges, edges_path, "source_vertex").persist(StorageLevel.MEMORY_AND_DISK)
     fp_metrics = fp_obs.get
     fingerprint = f"{int(fp_metrics['n'])}-{(fp_metrics['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
     snapshot_root = f"{snapshot_dir}/input_{fingerprint}"
     snapshots = Workspace(spark, snapshot_root, fmt)
 
-    stored_edges = read_parquet(spark, edges_path).repartition("source_vertex").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-
     start_round = 0
     resumed_from = None
     if resume:
@@ -233,19 +237,16 @@ def connected_components(
             )
             current_scratch = None
             if k % checkpoint_interval == 0:
-                snapshots.write(new_labels, f"iteration_{k}")
+                labels = store.write(new_labels, snapshots.path(f"iteration_{k}"), "pageid", fmt)
                 written.append(k)
                 metrics = obs.get
-                labels = snapshots.read(f"iteration_{k}", schema=ROUND_LABELS)
             else:
                 current_scratch = f"{work_dir}/rounds/round_{k}.parquet"
-                write_table(new_labels, current_scratch)
+                labels = store.write(new_labels, current_scratch, "pageid")
                 metrics = obs.get
-                labels = read_parquet(spark, current_scratch, ROUND_LABELS)
                 if int(metrics["lowered"]) == 0:
-                    snapshots.write(labels, f"iteration_{k}")
+                    labels = store.write(labels, snapshots.path(f"iteration_{k}"), "pageid", fmt)
                     written.append(k)
-                    labels = snapshots.read(f"iteration_{k}", schema=ROUND_LABELS)
             # Nothing reads the previous round's scratch copy any more.
             if previous_scratch is not None:
                 remove_own_path(spark, previous_scratch)
@@ -261,10 +262,12 @@ def connected_components(
                 )
     finally:
         stored_edges.unpersist()
+        store.close()
     if previous_scratch is not None:
         remove_own_path(spark, previous_scratch)
+    final = snapshots.read(f"iteration_{k}", schema=ROUND_LABELS) if written else labels
     return ComponentsRun(
-        labels=labels.select("pageid", "component_id", "settle_round"),
+        labels=final.select("pageid", "component_id", "settle_round"),
         trace=trace,
         rounds=k,
         fingerprint=fingerprint,

@@ -18,7 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkgraph.operators.components import ComponentsRun, connected_components
 from linkgraph.operators.reports import component_sizes, input_check, largest_components
@@ -112,9 +111,3 @@ def run_components_job(
         fmt=fmt,
     )
     return out.materialize(run.labels.select("pageid", "component_id"), "components")
-
-
-def components_of(pairs: DataFrame, work_dir: str, **kwargs) -> DataFrame:
-    """``(pageid, component_id)`` of a pair table, for callers that need only the labels."""
-    run = connected_components(pairs, work_dir, **kwargs)
-    return run.labels.select("pageid", F.col("component_id"))

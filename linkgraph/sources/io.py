@@ -132,6 +132,43 @@ def load_tables(
     return {name: ws.read(name) for name in names}
 
 
+class BucketedStore:
+    """Tables written bucketed by one column, so joins on it need no shuffle of the stored side.
+
+    Each table is written to a path the caller chooses and registered in the
+    session catalog under a unique name; reading it by name gives Spark its
+    bucket layout.  Two tables bucketed by their join keys into the same
+    number of buckets join without an exchange.  ``close`` drops the catalog
+    entries and leaves the files.
+    """
+
+    def __init__(self, spark: SparkSession, buckets: int) -> None:
+        if buckets < 1:
+            raise ValueError("buckets must be at least 1")
+        self.spark = spark
+        self.buckets = buckets
+        self._prefix = f"linkgraph_{uuid.uuid4().hex[:12]}"
+        self._names: list[str] = []
+
+    def write(self, df: DataFrame, path: str, column: str, fmt: str = "parquet") -> DataFrame:
+        name = f"{self._prefix}_{len(self._names)}"
+        (
+            df.write.mode("overwrite")
+            .format("json" if fmt == "jsonl" else "parquet")
+            .bucketBy(self.buckets, column)
+            .sortBy(column)
+            .option("path", path)
+            .saveAsTable(name)
+        )
+        self._names.append(name)
+        return self.spark.table(name)
+
+    def close(self) -> None:
+        for name in self._names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._names.clear()
+
+
 # --- locations -------------------------------------------------------------
 
 

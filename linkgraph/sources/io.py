@@ -156,7 +156,6 @@ class BucketedStore:
             df.write.mode("overwrite")
             .format("json" if fmt == "jsonl" else "parquet")
             .bucketBy(self.buckets, column)
-            .sortBy(column)
             .option("path", path)
             .saveAsTable(name)
         )

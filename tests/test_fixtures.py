@@ -88,7 +88,7 @@ def test_components_and_trace(spark, scratch):
     assert run.trace == [(1, 4), (2, 1), (3, 0)]
 
 
-def test_reference_shaped_wiki(spark, scratch):
+def test_triangles_and_two_pairs(spark, scratch):
     """Ten pages, two directed triangles, two reciprocal pairs, redirects to missing titles."""
     names = ["P%d" % i for i in range(1, 11)]
     page = spark.createDataFrame([(i, names[i - 1], 0, "wikitext", "false") for i in range(1, 11)], PAGE)

@@ -176,6 +176,63 @@ def rewritten_edges(
     )
 
 
+def redirect_chain_walk(rmap: DataFrame, max_hops: int = 8) -> DataFrame:
+    """Where each redirect's chain of steps leads: ``(rd_source, outcome, hops, end_page)``.
+
+    Steps are the distinct rows of ``rmap``.  From each source, steps are
+    followed while the current page is itself a source.  ``outcome`` is
+    ``page`` when a page that is no source is reached (``end_page``, after
+    ``hops`` steps, at most ``max_hops``), ``cycle`` when a step returns to a
+    page already on the chain (``hops`` counts that step), and ``too_long``
+    when ``max_hops`` steps end on another source.  A source with two
+    destinations branches; each branch gives its own row.
+
+    Each step is one join of the open chain ends with the map; the chain
+    carries its visited pages (at most ``max_hops + 1``), so the plan is a
+    linear sequence of ``max_hops`` joins.
+    """
+    if max_hops < 1:
+        raise ValueError("max_hops must be at least 1")
+    steps = rmap.select(F.col("rd_source").alias("_from"), F.col("rd_target").alias("_to")).distinct()
+    state = steps.select(
+        F.col("_from").alias("origin"),
+        F.col("_to").alias("current"),
+        F.array("_from", "_to").alias("visited"),
+        F.lit(1).alias("hops"),
+        F.when(F.col("_from") == F.col("_to"), F.lit("cycle")).alias("outcome"),
+    )
+    for _ in range(max_hops - 1):
+        joined = state.join(steps, (state.current == steps._from) & state.outcome.isNull(), "left")
+        extended = F.col("_to").isNotNull()
+        revisit = extended & F.array_contains("visited", F.col("_to"))
+        state = joined.select(
+            "origin",
+            F.when(extended, F.col("_to")).otherwise(F.col("current")).alias("current"),
+            F.when(extended & ~revisit, F.concat("visited", F.array("_to")))
+            .otherwise(F.col("visited"))
+            .alias("visited"),
+            F.when(extended, F.col("hops") + 1).otherwise(F.col("hops")).alias("hops"),
+            F.when(F.col("outcome").isNotNull(), F.col("outcome"))
+            .when(revisit, F.lit("cycle"))
+            .when(~extended, F.lit("page"))
+            .alias("outcome"),
+        )
+    # Chains still open after the last step end on a page or on another source.
+    sources = steps.select(F.col("_from").alias("_src")).distinct()
+    final = state.join(sources, (state.current == sources._src) & state.outcome.isNull(), "left")
+    outcome = (
+        F.when(F.col("outcome").isNotNull(), F.col("outcome"))
+        .when(F.col("_src").isNull(), F.lit("page"))
+        .otherwise(F.lit("too_long"))
+    )
+    return final.select(
+        F.col("origin").alias("rd_source"),
+        outcome.alias("outcome"),
+        F.col("hops").cast("int").alias("hops"),
+        F.when(outcome == "page", F.col("current")).alias("end_page"),
+    ).distinct()
+
+
 def redirect_chains(rmap: DataFrame, max_hops: int = 8) -> DataFrame:
     """Follow redirect chains to their end: ``(rd_source, rd_target)``.
 

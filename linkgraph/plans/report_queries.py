@@ -98,6 +98,12 @@ def redirect_cycles(spark: SparkSession, root: str) -> DataFrame:
     return quality.redirect_cycles(links.redirect_map(t.redirect, t.page), run_folder(spark, "cycles"))
 
 
+def redirect_chain_lengths(spark: SparkSession, root: str, max_hops: int = 8) -> DataFrame:
+    """Where each working main-namespace redirect's chain leads, and in how many hops."""
+    t = dump_tables(spark, root)
+    return links.redirect_chain_walk(links.redirect_map(t.redirect, t.page), max_hops)
+
+
 def redirect_flag_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return quality.redirect_flag_mismatch(table(spark, root, "page"), table(spark, root, "redirect"))
 

@@ -25,7 +25,7 @@ ODD = [
     "namespace_mismatch", "near_miss_targets", "new_mutual_pairs_daily", "non_null_pairs",
     "orphan_pages", "out_link_counts", "page_aliases", "pair_titles", "reciprocal_pairs",
     "reciprocal_pairs_symmetric", "reciprocity_rate", "redirect_chains", "redirect_cycles",
-    "redirect_flag_mismatch", "redirect_map", "redirect_titles", "redirect_usage",
+    "redirect_chain_lengths", "redirect_flag_mismatch", "redirect_map", "redirect_titles", "redirect_usage",
     "resolve_link_targets", "stage_counts", "top_linked_pages", "unresolved_links",
     "wanted_pages", "connected_components",
 ]

@@ -86,3 +86,10 @@ def order_shards(df: DataFrame, column: str, shards: int) -> tuple[DataFrame, li
             here = F.get(known, F.col("_shard") + (step - 1)) <= F.col(column)
             df = df.withColumn("_shard", F.when(here, F.col("_shard") + step).otherwise(F.col("_shard")))
     return df, starts
+
+
+def texts_of(docs: DataFrame, chosen: DataFrame, most: int) -> list[str]:
+    """Texts of at most ``most`` of the ``chosen`` documents, by the smallest hashes of their IDs."""
+    ids = chosen.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
+    return [r["text"] or "" for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).collect()]

@@ -26,15 +26,20 @@ def _smallest(hashes: Column, size: int) -> Column:
     return F.slice(F.sort_array(F.array_distinct(hashes)), 1, size)
 
 
-def fingerprint(text: Column, size: int = SIZE, shingle: int = SHINGLE) -> Column:
-    """The ``size`` smallest distinct hashes of runs of ``shingle`` words; fewer words are one run, none have none."""
+def shingles(text: Column, shingle: int = SHINGLE) -> Column:
+    """Hashes of all runs of ``shingle`` words, in order; fewer words are one run, none have none."""
+
     def of(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle - 1), F.lit(1)))
         return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, shingle)))
 
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACE))
-    hashes = _let(F.split(trimmed, WORD_GAP), of)
-    return F.when(trimmed == "", F.array().cast("array<bigint>")).otherwise(_smallest(hashes, size))
+    return F.when(trimmed == "", F.array().cast("array<bigint>")).otherwise(_let(F.split(trimmed, WORD_GAP), of))
+
+
+def fingerprint(text: Column, size: int = SIZE, shingle: int = SHINGLE) -> Column:
+    """The ``size`` smallest distinct hashes among a text's shingles."""
+    return _smallest(shingles(text, shingle), size)
 
 
 def merge(a: Column, b: Column, size: int = SIZE) -> Column:

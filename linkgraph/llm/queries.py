@@ -10,9 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkgraph.llm.chat import format_chats
 from linkgraph.llm.common import documents
+from linkgraph.llm.decontamination import find_leaks
 from linkgraph.llm.fingerprints import as_text, fingerprint, resemblance, with_next_text
 from linkgraph.llm.packing import pack_documents
+from linkgraph.llm.passages import shared_passages
 from linkgraph.llm.quality import quality_score, train_quality
 from linkgraph.llm.secrets import scan_secrets, spans_text
 from linkgraph.llm.simhash import near_duplicates
@@ -108,3 +111,20 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         resemblance(F.col("_marks"), F.col("_edited_marks")).alias("near_edited"),
         resemblance(F.col("_marks"), F.col("_next_marks")).alias("near_next"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain benchmark items, with the item, the place and the similarity."""
+    return find_leaks(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with others, and where it stands."""
+    found = shared_passages(documents(spark, root))
+    spans = F.transform("passages", lambda p: F.concat_ws(":", p["first_word"].cast("string"), p["last_word"].cast("string")))
+    return found.withColumn("passages", F.array_join(spans, ","))
+
+
+def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation turn with its repaired role and its part of the training text."""
+    return format_chats(spark.read.parquet(f"{root}/conversations.parquet"))

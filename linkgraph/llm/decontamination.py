@@ -86,6 +86,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, shing
     cut = (
         docs.select("doc_id", "text")
         .join(windows, same)
+        .dropDuplicates(["doc_id", "_key"])
         .select("doc_id", "_key", lowered(docs).alias("marks"), "windows")
         .select("doc_id", "_key", "marks", F.inline("windows"))
         .select("doc_id", "_key", "size", "start", F.explode(F.slice("marks", F.col("start") + 1, F.col("size"))).alias("mark"))

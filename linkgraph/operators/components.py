@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkgraph.operators.pairs import non_null_pairs, undirected_edges, vertices
+from linkgraph.operators.stars import star_components
 from linkgraph.schemas import PAIRS, ROUND_LABELS
 from linkgraph.sources.io import (
     BucketedStore,
@@ -147,16 +148,13 @@ def connected_components(
     fmt: str = "parquet",
     first: str = "page_a",
     second: str = "page_b",
-    method: str = "propagation",
 ) -> ComponentsRun:
     """Label every vertex of a pair table with the smallest ID in its component.
 
-    ``method="propagation"`` runs synchronous minimum-label rounds, so round k
-    leaves the smallest ID within k hops and ``settle_round`` is the hop
-    distance to the component's smallest vertex.  ``method="shortcut"`` also
-    replaces each label by its label's label at the start of every round
-    (pointer jumping), which gives the same final labels in fewer rounds on
-    long paths; its rounds and ``settle_round`` then count those rounds.
+    Rounds are synchronous, so round k leaves the smallest ID within k hops and
+    ``settle_round`` is the hop distance to the component's smallest vertex.  Where
+    only the labels matter, :func:`linkgraph.operators.stars.star_components` finds
+    them in far fewer rounds.
 
     ``pairs`` may hold NULL ends (dropped), repeats and either orientation.
     ``work_dir`` receives the edge list and per-round labels; ``snapshot_dir``
@@ -166,8 +164,6 @@ def connected_components(
     """
     if checkpoint_interval < 1:
         raise ValueError("checkpoint_interval must be at least 1")
-    if method not in ("propagation", "shortcut"):
-        raise ValueError("method must be 'propagation' or 'shortcut'")
     if max_iterations is not None and max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
     spark = pairs.sparkSession
@@ -225,10 +221,7 @@ def connected_components(
     try:
         while not converged:
             k += 1
-            if method == "shortcut":
-                new_labels = _one_shortcut_round(stored_edges, labels, k)
-            else:
-                new_labels = _one_round(stored_edges, labels, k)
+            new_labels = _one_round(stored_edges, labels, k)
             obs = Observation(f"round_{k}")
             new_labels = new_labels.observe(
                 obs,
@@ -300,76 +293,37 @@ def _one_round(edges: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _one_shortcut_round(edges: DataFrame, labels: DataFrame, k: int) -> DataFrame:
-    """Round ``k`` with pointer jumping: jump to the label's label, then propagate.
-
-    A vertex sends its label when it changed in the previous round or in this
-    round's jump; ``changed`` marks labels lowered by what was received, which
-    are sent next round.
-    """
-    own = labels.select(
-        F.col("pageid").alias("_v"),
-        F.col("component_id").alias("_c"),
-        "settle_round",
-        F.col("changed").alias("_sent_before"),
-    )
-    of_label = labels.select(F.col("pageid").alias("_p"), F.col("component_id").alias("_pc"))
-    jumped_flag = F.coalesce(F.col("_pc") < F.col("_c"), F.lit(False))
-    jumped = own.join(of_label, own._c == of_label._p, "left").select(
-        "_v",
-        "_c",
-        "settle_round",
-        F.when(jumped_flag, F.col("_pc")).otherwise(F.col("_c")).alias("_c1"),
-        (F.col("_sent_before") | jumped_flag).alias("_send"),
-    )
-    sent = jumped.where("_send").select(F.col("_v").alias("_u"), F.col("_c1").alias("_m1"))
-    received = (
-        edges.join(sent, edges.source_vertex == sent._u, "inner")
-        .groupBy(F.col("target_vertex").alias("_t"))
-        .agg(F.min("_m1").alias("_m"))
-    )
-    joined = jumped.join(received, jumped._v == received._t, "left")
-    lowered = F.coalesce(F.col("_m") < F.col("_c1"), F.lit(False))
-    final = F.when(lowered, F.col("_m")).otherwise(F.col("_c1"))
-    return joined.select(
-        F.col("_v").alias("pageid"),
-        final.alias("component_id"),
-        F.when(final < F.col("_c"), F.lit(k)).otherwise(F.col("settle_round")).alias("settle_round"),
-        lowered.alias("changed"),
-    )
-
-
-def update_components(
-    old_pairs: DataFrame,
-    old_labels: DataFrame,
-    new_pairs: DataFrame,
-    work_dir: str,
-    **kwargs,
-) -> DataFrame:
+def update_components(old_pairs: DataFrame, old_labels: DataFrame, new_pairs: DataFrame, work_dir: str) -> DataFrame:
     """Component labels of ``new_pairs`` from those of ``old_pairs``, recomputing only what changed.
 
-    A component none of whose pairs changed keeps its labels.  Every other
-    old component, and every vertex of an added pair, is relabelled by running
-    the loop on the new pairs among those vertices: an unchanged pair with one
-    end there has both ends there, and an added pair has both ends touched, so
-    that subgraph is closed.  Vertices left without a pair get no row.
-    Output ``(pageid, component_id)``, equal to a full recomputation.
+    Only a component that lost a pair can fall apart, so only those are labelled
+    anew, from the pairs they kept.  Added pairs then join components: they are
+    rewritten to labels, and the components of that small graph rename the labels.
+    Vertices left without a pair get no row.  Output ``(pageid, component_id)``,
+    equal to a full recomputation.
     """
     key = ["page_a", "page_b"]
+    root = work_dir.rstrip("/")
     old_p = non_null_pairs(old_pairs.select(*key))
     new_p = non_null_pairs(new_pairs.select(*key))
     added = new_p.join(old_p, key, "left_anti")
     removed = old_p.join(new_p, key, "left_anti")
-    touched = vertices(added.unionByName(removed))
     labels = old_labels.select("pageid", "component_id")
-    hit_components = labels.join(touched, "pageid", "left_semi").select("component_id").distinct()
-    affected = (
-        labels.join(hit_components, "component_id", "left_semi")
-        .select("pageid")
-        .unionByName(touched)
-        .distinct()
+    broken = labels.join(vertices(removed), "pageid", "left_semi").select("component_id").distinct()
+    loose = labels.join(broken, "component_id", "left_semi").select("pageid")
+    kept_pairs = new_p.join(old_p, key, "left_semi").join(loose.withColumnRenamed("pageid", "page_a"), "page_a", "left_semi")
+    again, _ = star_components(kept_pairs, f"{root}/broken")
+    ws = Workspace(labels.sparkSession, root)
+    base = ws.materialize(
+        labels.join(loose, "pageid", "left_anti").unionByName(again.withColumnRenamed("vertex", "pageid")), "labels_of_kept_pairs"
+    )
+    label_of = lambda end: F.coalesce(F.col(f"_{end}"), F.col(end)).alias(end)
+    a, b = (base.select(F.col("pageid").alias(end), F.col("component_id").alias(f"_{end}")) for end in key)
+    bridges = added.join(a, "page_a", "left").join(b, "page_b", "left").select(label_of("page_a"), label_of("page_b"))
+    joined, _ = star_components(bridges, f"{root}/joined")
+    new_vertices = vertices(added).join(base, "pageid", "left_anti").select("pageid", F.col("pageid").alias("component_id"))
+    every = base.unionByName(new_vertices)
+    renamed = joined.select(F.col("vertex").alias("_label"), F.col("component_id").alias("_root"))
+    return every.join(renamed, every.component_id == renamed._label, "left").select(
+        "pageid", F.coalesce("_root", "component_id").alias("component_id")
     )
-    sub_pairs = new_p.join(affected.withColumnRenamed("pageid", "page_a"), "page_a", "left_semi")
-    relabelled = connected_components(sub_pairs, work_dir, **kwargs).labels.select("pageid", "component_id")
-    kept = labels.join(affected, "pageid", "left_anti")
-    return kept.unionByName(relabelled)

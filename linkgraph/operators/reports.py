@@ -86,6 +86,17 @@ def reciprocity_rate(edges: DataFrame) -> DataFrame:
     )
 
 
+def namespace_reciprocity(edges: DataFrame, page: DataFrame) -> DataFrame:
+    """``(page_namespace, n_edges, n_reciprocated, rate)`` by the namespace of the source page, NULL if it is no page."""
+    pair = proper_edges(edges).groupBy(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"))
+    both = pair.agg(F.collect_set("src").alias("_from"))  # one or two pages
+    ends = both.select(F.explode("_from").alias("src"), (F.size("_from") == 2).alias("_mutual"))
+    per_page = ends.groupBy("src").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_mutual").alias("_r"))
+    named = per_page.join(page.select("page_id", "page_namespace"), per_page.src == page.page_id, "left")
+    totals = named.groupBy("page_namespace").agg(F.sum("_n").alias("n_edges"), F.sum("_r").alias("n_reciprocated"))
+    return totals.withColumn("rate", F.col("n_reciprocated") / F.col("n_edges"))
+
+
 def namespace_link_matrix(pagelinks: DataFrame, linktarget: DataFrame, ns_names: DataFrame) -> DataFrame:
     """Links by stored source namespace and target namespace, with namespace names."""
     per_target = pagelinks.groupBy("pl_from_namespace", "pl_target_id").agg(

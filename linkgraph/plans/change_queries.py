@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from linkgraph.operators import changes, components
+from linkgraph.operators.stars import star_components
 from linkgraph.plans import pipeline
 from linkgraph.plans.context import dump_tables, run_folder, table
 from linkgraph.sources.io import Workspace
@@ -86,8 +87,8 @@ def incremental_components(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "incremental")
     ws = Workspace(spark, folder)
     old_pairs = ws.materialize(pipeline.mutual_links(t), "pairs_before")
-    old_run = components.connected_components(old_pairs, f"{folder}/before")
-    old_labels = ws.materialize(old_run.labels.select("pageid", "component_id"), "components_before")
+    old_run, _ = star_components(old_pairs, f"{folder}/before")
+    old_labels = ws.materialize(old_run.withColumnRenamed("vertex", "pageid"), "components_before")
     merged = changes.merge_link_changes(
         t.pagelinks, changes.valid_changes(table(spark, root, "link_changes"))
     )

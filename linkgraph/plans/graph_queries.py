@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import components as cc
 from linkgraph.operators import links, pairs, reports
+from linkgraph.operators.stars import star_components
 from linkgraph.plans import pipeline
 from linkgraph.plans.context import dump_tables, run_folder, table
+from linkgraph.sources.io import Workspace
 
 # --- links -------------------------------------------------------------------------
 
@@ -210,7 +212,12 @@ def _labels(run: cc.ComponentsRun) -> DataFrame:
 
 def connected_components(spark: SparkSession, root: str) -> DataFrame:
     """Smallest page ID of its component for every vertex of the pair graph."""
-    return _labels(components_run(spark, root))
+    return _star_labels(mutual_links(spark, root), run_folder(spark, "components"))
+
+
+def _star_labels(pair_df: DataFrame, work: str) -> DataFrame:
+    labels, _ = star_components(pair_df, work)
+    return labels.withColumnRenamed("vertex", "pageid")
 
 
 def components_checkpointed(spark: SparkSession, root: str, checkpoint_interval: int = 3) -> DataFrame:
@@ -253,10 +260,9 @@ def component_size_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def component_summary(spark: SparkSession, root: str) -> DataFrame:
-    pair_df = mutual_links(spark, root)
     work = run_folder(spark, "summary")
-    run = cc.connected_components(pair_df, work)
-    return reports.component_summary(_labels(run), pair_df)
+    pair_df = Workspace(spark, work).materialize(mutual_links(spark, root), "pairs")
+    return reports.component_summary(_star_labels(pair_df, work), pair_df)
 
 
 def largest_component_pages(spark: SparkSession, root: str) -> DataFrame:

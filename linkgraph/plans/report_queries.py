@@ -37,6 +37,12 @@ def reciprocity_rate(spark: SparkSession, root: str) -> DataFrame:
     return reports.reciprocity_rate(_edges(spark, root))
 
 
+def namespace_reciprocity(spark: SparkSession, root: str) -> DataFrame:
+    """Reciprocity of links in all namespaces, by the namespace of the linking page."""
+    t = dump_tables(spark, root)
+    return reports.namespace_reciprocity(pipeline.graph_edges(t, namespaces=None), t.page)
+
+
 def namespace_link_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Links by stored source namespace and target namespace, with names."""
     return reports.namespace_link_matrix(
@@ -76,10 +82,8 @@ def approx_in_degree_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_reciprocity_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Reciprocity estimated from a hash sample of source pages."""
-    t = dump_tables(spark, root)
-    fraction = approx.sample_fraction(t.pagelinks.count())
-    return approx.approx_reciprocity_rate(pipeline.graph_edges(t), fraction)
+    """Share of page links whose reverse exists, estimated from sketches of all links."""
+    return approx.approx_reciprocity_rate(_edges(spark, root))
 
 
 # --- redirect checks ---------------------------------------------------------------------------

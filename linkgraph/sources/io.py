@@ -152,8 +152,10 @@ class BucketedStore:
 
     def write(self, df: DataFrame, path: str, column: str, fmt: str = "parquet") -> DataFrame:
         name = f"{self._prefix}_{len(self._names)}"
+        # Rows go to their bucket's task first, so each bucket is one file.
         (
-            df.write.mode("overwrite")
+            df.repartition(self.buckets, column)
+            .write.mode("overwrite")
             .format("json" if fmt == "jsonl" else "parquet")
             .bucketBy(self.buckets, column)
             .option("path", path)
@@ -174,14 +176,16 @@ class BucketedStore:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory.
 
-    ``spark.checkpoint.dir`` names it on a cluster.  Only when the session has
-    none is one set, under the SQL warehouse directory.
+    ``spark.checkpoint.dir`` names it on a cluster, where it must be set.  A local
+    session without one gets a folder under the SQL warehouse directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/linkgraph-checkpoints"

@@ -9,8 +9,8 @@ survive a restart without loss or repeats:
   own ``batch_id=N`` folder with overwrite, so a batch re-run after a failure
   replaces its own output.
 * :func:`run_hourly_activity` counts on-time changes per event hour and
-  action.  The event-time watermark closes a window three hours after it
-  starts; closed windows are appended to a Parquet sink exactly once.
+  action.  Each micro-batch writes the new counts of the windows it touches,
+  so a row that arrives late or out of order corrects what was written before.
 * :func:`run_streaming_mutual_links` keeps the mutual pairs of the merged link
   state current: each micro-batch rechecks only the pairs its changes touch.
 
@@ -32,8 +32,6 @@ from linkgraph.plans.context import dump_tables, run_folder
 from linkgraph.schemas import LINK_CHANGES, PAIRS
 from linkgraph.sources.io import path_exists, read_parquet
 
-WATERMARK_DELAY = f"{changes.ON_TIME_HOURS} hours"
-
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts: a folder, or a glob naming exactly one file."""
@@ -102,7 +100,9 @@ def run_change_ingest(
                     .where(F.col("batch_id") < batch_id)
                     .select("change_id")
                 )
-                fresh = fresh.join(seen, "change_id", "left_anti")
+                # The batch's own IDs filter the history before anything is joined the other way.
+                known = seen.join(fresh.select("change_id"), "change_id", "left_semi")
+                fresh = fresh.join(known, "change_id", "left_anti")
             fresh.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
         finally:
             batch.unpersist()
@@ -133,74 +133,56 @@ def link_changes_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 HOURLY_SCHEMA = "window_start timestamp, action string, n_changes bigint"
 
 
-def hourly_counts_stream(stream: DataFrame) -> DataFrame:
-    """Closed-window counts of on-time valid changes, one copy per change.
-
-    The on-time rule (arrival before window start plus three hours) is applied
-    before de-duplication, so whichever copy of a change survives, the change
-    counts exactly when its first copy was on time.  The watermark trails the
-    latest event by three hours: a change it drops is late by that rule too,
-    and a window it closes can receive no further on-time change.
-    """
-    timed = changes.with_hour_window(stream.where(is_valid_change())).where("on_time")
-    return (
-        timed.withWatermark("event_time", WATERMARK_DELAY)
-        .dropDuplicates(["change_id", "event_time"])
-        .groupBy(F.window("event_time", "1 hour"), "action")
-        .agg(F.count(F.lit(1)).alias("n_changes"))
-        .select(F.col("window.start").alias("window_start"), "action", "n_changes")
-    )
-
-
-@dataclass
-class HourlyResult:
-    closed: DataFrame
-    open: DataFrame
-
-    @property
-    def all(self) -> DataFrame:
-        return self.closed.unionByName(self.open)
-
-
 def run_hourly_activity(
     spark: SparkSession,
     source_path: str,
     output_root: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-) -> HourlyResult:
-    """Count on-time changes per hour; closed windows are appended once to ``<output_root>/closed``.
+) -> DataFrame:
+    """Count on-time changes per hour and action, correcting windows that later rows change.
 
-    When the log is exhausted, the windows the watermark has not closed yet
-    are counted in batch from the log's tail and written to
-    ``<output_root>/open``, replacing the previous run's open windows.
+    Of a change delivered several times the copy that arrived first counts,
+    whichever is read first.  Each micro-batch stores its valid rows under
+    ``<output_root>/seen`` and the new counts of all windows that its changes
+    touch, now or by an earlier copy, under ``<output_root>/windows``.  A batch
+    that is run again overwrites its own folders.
     """
     out = output_root.rstrip("/")
-    closed_dir, open_dir = f"{out}/closed", f"{out}/open"
+    seen_dir, windows_dir = f"{out}/seen", f"{out}/windows"
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.where(is_valid_change()).write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
+        seen = spark.read.parquet(seen_dir).where(F.col("batch_id") <= batch_id)
+        hour = F.date_trunc("hour", "event_time")
+        mine = seen.where(F.col("batch_id") == batch_id).select("change_id").distinct()
+        touched = seen.join(mine, "change_id", "left_semi").select(hour.alias("window_start")).distinct()
+        inside = seen.withColumn("window_start", hour).join(touched, "window_start", "left_semi").select("change_id").distinct()
+        first = changes.first_copies(seen.join(inside, "change_id", "left_semi").select(*LINK_CHANGES.fieldNames()))
+        counts = changes.hourly_link_activity(first).select("window_start", "action", F.col("n_changes").alias("_n"))
+        every = touched.select("window_start", F.explode(F.array(F.lit("insert"), F.lit("delete"))).alias("action"))
+        every.join(counts, ["window_start", "action"], "left").select(
+            "window_start", "action", F.coalesce("_n", F.lit(0)).cast("long").alias("n_changes")
+        ).write.mode("overwrite").parquet(f"{windows_dir}/batch_id={batch_id}")
+
     query = (
-        hourly_counts_stream(read_change_stream(spark, source_path, max_files_per_trigger))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", closed_dir)
+        read_change_stream(spark, source_path, max_files_per_trigger)
+        .writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    closed = spark.read.schema(HOURLY_SCHEMA).parquet(closed_dir)
-    boundary = closed.agg(F.max("window_start")).first()[0]
-    log = spark.read.schema(LINK_CHANGES).option("recursiveFileLookup", "true").parquet(source_path)
-    if boundary is not None:
-        log = log.where(F.col("event_time") >= F.lit(boundary) + F.expr("INTERVAL 1 HOUR"))
-    tail = changes.hourly_link_activity(changes.valid_changes(log))
-    tail.write.mode("overwrite").parquet(open_dir)
-    return HourlyResult(closed, spark.read.schema(HOURLY_SCHEMA).parquet(open_dir))
+    if not path_exists(spark, windows_dir):
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    latest = spark.read.parquet(windows_dir).groupBy("window_start", "action").agg(F.max_by("n_changes", "batch_id").alias("n_changes"))
+    return latest.where("n_changes > 0")
 
 
 def hourly_link_activity(spark: SparkSession, root: str) -> DataFrame:
     """On-time link edits per event hour and action over ``root``'s whole change log."""
     folder = run_folder(spark, "hourly")
-    return run_hourly_activity(spark, f"{root}/link_changes.parquet", folder, f"{folder}/checkpoint").all
+    return run_hourly_activity(spark, f"{root}/link_changes.parquet", folder, f"{folder}/checkpoint")
 
 
 # --- mutual links kept current ------------------------------------------------------------------------------
@@ -260,7 +242,7 @@ def run_streaming_mutual_links(
             "overwrite"
         ).parquet(edge_base_path)
         pipeline.mutual_links(tables).write.mode("overwrite").parquet(pairs_base_path)
-    base_keys = tables.pagelinks.where(F.col("pl_from").isNotNull()).select(*key).distinct()
+    all_links = tables.pagelinks.where(F.col("pl_from").isNotNull()).select(*key)
 
     def update_batch(batch: DataFrame, batch_id: int) -> None:
         batch_winners = _max_by_order(changes.first_copies(batch.where(is_valid_change())), key)
@@ -271,6 +253,7 @@ def run_streaming_mutual_links(
             earlier = _max_by_order(earlier.join(mine.select(*key), key, "left_semi"), key)
         else:
             earlier = mine.limit(0)
+        base_keys = all_links.join(mine.select(*key), key, "left_semi").distinct()
         was = (
             mine.select(*key)
             .join(earlier.select(*key, F.col("action").alias("_prev")), key, "left")

@@ -43,12 +43,14 @@ def test_approx_quantiles_rank_error(spark, edges, exact_in):
         assert any(abs(pos - r.q * n) <= 0.005 * n for pos in positions)
 
 
-def test_approx_reciprocity(edges):
-    exact = reports.reciprocity_rate(edges).first().rate
-    full = approx.approx_reciprocity_rate(edges, 1.0).first().rate_est
-    assert full == pytest.approx(exact, rel=1e-12)
-    half = approx.approx_reciprocity_rate(edges, 0.5).first().rate_est
-    assert abs(half - exact) <= 0.1 * exact
+def test_approx_reciprocity_within_two_percent(spark, edges):
+    """On the tables, and on made-up links that outnumber the sketch's entries several times."""
+    many = spark.range(600_000).selectExpr("id as source_final", "(id * 7 + 1) % 600000 as target_final")
+    back = many.where("source_final % 5 < 2").selectExpr("target_final as source_final", "source_final as target_final")
+    for links in (edges, many.unionByName(back)):
+        exact = reports.reciprocity_rate(links).first().rate
+        assert abs(approx.approx_reciprocity_rate(links).first().rate_est - exact) <= 0.02 * exact
+    assert approx.approx_reciprocity_rate(edges.limit(0)).first().rate_est is None
 
 
 def plan_text(df):

@@ -1,12 +1,17 @@
 """Component labels against an in-test union-find and breadth-first search on random graphs."""
 
+import glob
+import random
 from collections import defaultdict, deque
+from itertools import pairwise
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from linkgraph.operators import components as cc
 from linkgraph.operators.components import update_components
+from linkgraph.operators.stars import star_components
+from linkgraph.sources.io import BucketedStore
 
 ids = st.integers(min_value=1, max_value=40).map(lambda i: i * 7_919 + 2**33)
 edge_lists = st.lists(st.tuples(ids, ids), min_size=0, max_size=40)
@@ -65,9 +70,8 @@ def test_labels_match_union_find(spark, edges):
 
     frame = spark.createDataFrame(edges, "page_a bigint, page_b bigint")
     expected = union_find(edges)
-    for method in ("propagation", "shortcut"):
-        run = cc.connected_components(frame, tempfile.mkdtemp(prefix="run-", dir="/tmp"), method=method)
-        assert labels_of(run) == expected
+    stars, _ = star_components(frame, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert sorted(tuple(r) for r in stars.collect()) == sorted(expected.items())
     run = cc.connected_components(frame, tempfile.mkdtemp(prefix="run-", dir="/tmp"), checkpoint_interval=1)
     hops = hops_to_min(edges, expected)
     assert {r.pageid: r.settle_round for r in run.labels.collect()} == {v: hops[v] for v in expected}
@@ -91,6 +95,20 @@ def test_incremental_update_matches_recomputation(spark, edges, more, drop):
     assert {r.pageid: r.component_id for r in updated.collect()} == union_find(new)
 
 
+def test_long_path_takes_few_rounds(spark, scratch):
+    order = random.Random(5).sample(range(10_000), 10_000)
+    labels, rounds = star_components(spark.createDataFrame(list(pairwise(order)), "page_a bigint, page_b bigint"), scratch)
+    assert rounds <= 25
+    assert labels.where("component_id = 0").count() == labels.count() == 10_000
+
+
+def test_each_bucket_is_one_file(spark, scratch):
+    store = BucketedStore(spark, 4)
+    store.write(spark.range(0, 1000, 1, 16), f"{scratch}/t", "id")
+    store.close()
+    assert len(glob.glob(f"{scratch}/t/part-*")) == 4
+
+
 def test_result_independent_of_interval_orientation_and_partitions(spark, scratch):
     edges = [(i, i + 3) for i in range(1, 30)] + [(100 + i, 99 + i) for i in range(1, 10)]
     expected = union_find(edges)

@@ -88,20 +88,19 @@ def test_components_and_trace(spark, scratch):
     assert run.trace == [(1, 4), (2, 1), (3, 0)]
 
 
-def test_triangles_and_two_pairs(spark, scratch):
-    """Ten pages, two directed triangles, two reciprocal pairs, redirects to missing titles."""
-    names = ["P%d" % i for i in range(1, 11)]
-    page = spark.createDataFrame([(i, names[i - 1], 0, "wikitext", "false") for i in range(1, 11)], PAGE)
-    linktarget = spark.createDataFrame([(i, names[i - 1], 0) for i in range(1, 11)], LINKTARGET)
-    link_rows = [(1, 2), (2, 3), (3, 1), (4, 5), (5, 4), (6, 7), (7, 8), (8, 6), (9, 10), (10, 9)]
-    pagelinks = spark.createDataFrame([(f, 0, t) for f, t in link_rows], PAGELINKS)
-    redirect = spark.createDataFrame([(i, 0, "Nowhere_%d" % i, None) for i in (1, 3, 5, 7, 9)], REDIRECT)
-    t = pipeline.DumpTables(page, pagelinks, redirect, linktarget)
-    mutual = pipeline.mutual_links(t)
-    assert rows(mutual) == [(4, 5), (9, 10)]
+def test_only_links_both_ways_make_a_pair(spark, scratch):
+    """A ring of four, a chain that leaves it and returns by a redirect, and one page linked with three."""
+    titles = {21: "Moss", 22: "Fern", 23: "Reed", 24: "Sedge", 31: "Ash", 32: "Oak", 33: "Yew", 34: "Larch", 40: "Taxus"}
+    page = spark.createDataFrame([(i, t, 0, "wikitext", "false") for i, t in titles.items()], PAGE)
+    linktarget = spark.createDataFrame([(i * 10, t, 0) for i, t in titles.items()], LINKTARGET)
+    ring = [(21, 22), (22, 23), (23, 24), (24, 21)]
+    hub = [(31, 32), (32, 31), (31, 40), (33, 31), (34, 31), (31, 34), (24, 31)]
+    pagelinks = spark.createDataFrame([(f, 0, t * 10) for f, t in ring + hub], PAGELINKS)
+    redirect = spark.createDataFrame([(40, 0, "Yew", None)], REDIRECT)
+    mutual = pipeline.mutual_links(pipeline.DumpTables(page, pagelinks, redirect, linktarget))
+    assert rows(mutual) == [(31, 32), (31, 33), (31, 34)]
     run = cc.connected_components(mutual, scratch)
-    assert rows(run.labels, "pageid", "component_id") == [(4, 4), (5, 4), (9, 9), (10, 9)]
-    assert run.trace == [(1, 2), (2, 0)]
+    assert rows(run.labels, "pageid", "component_id") == [(31, 31), (32, 31), (33, 31), (34, 31)]
 
 
 def pair_frame(spark, edges):

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from linkgraph.operators.reports import input_check
 from linkgraph.plans.jobs import run_link_graph_job
 from linkgraph.schemas import GRAPH_INPUTS, LINKTARGET, PAGE, REDIRECT
-from linkgraph.sources.io import Workspace, read_jsonl, register_view, write_table
+from linkgraph.sources.io import Workspace, checkpoint_root, read_jsonl, register_view, write_table
 
 
 def multiset(df):
@@ -131,3 +131,23 @@ def test_jsonl_job_equals_parquet_job(spark, data_dir, scratch):
     snaps = os.listdir(via_json.run.snapshot_root)
     assert any(name.endswith(".jsonl") for name in snaps)
     assert dict(via_json.components.dtypes) == {"pageid": "bigint", "component_id": "bigint"}
+
+
+def test_cluster_without_shared_folder_is_refused(spark, monkeypatch):
+    """A made-up session on a cluster that names no checkpoint folder."""
+
+    class Context:
+        master = "yarn"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        sparkContext, conf = Context(), Conf()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session())

@@ -22,7 +22,7 @@ ODD = [
     "link_changes_merge", "link_changes_stream_ingest", "link_edges", "link_edges_by_target_id",
     "link_state_asof", "main_pages", "main_redirects", "mutual_links", "mutual_links_job",
     "mutual_links_symmetric", "mutual_links_with_chains", "namespace_link_matrix",
-    "namespace_mismatch", "near_miss_targets", "new_mutual_pairs_daily", "non_null_pairs",
+    "namespace_mismatch", "namespace_reciprocity", "hourly_link_activity", "near_miss_targets", "new_mutual_pairs_daily", "non_null_pairs",
     "orphan_pages", "out_link_counts", "page_aliases", "pair_titles", "reciprocal_pairs",
     "reciprocal_pairs_symmetric", "reciprocity_rate", "redirect_chains", "redirect_cycles",
     "redirect_chain_lengths", "redirect_flag_mismatch", "redirect_map", "redirect_titles", "redirect_usage",

@@ -1,6 +1,7 @@
 """Streaming jobs: results independent of batching, restarts without loss or repeats."""
 
 import os
+import shutil
 
 from linkgraph.operators import changes
 from linkgraph.plans import pipeline
@@ -37,16 +38,34 @@ def test_ingest_in_batches_and_restart(spark, data_dir, scratch):
     assert multiset(again.changes) == expected
 
 
-def test_hourly_counts_do_not_depend_on_batching(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.001"
-    source = f"{scratch}/log"
-    log = split_log(spark, root, source, 5)
-    expected = multiset(changes.hourly_link_activity(changes.valid_changes(log)))
-    whole = jobs.run_hourly_activity(spark, source, f"{scratch}/a", f"{scratch}/a-ckpt")
-    assert multiset(whole.all) == expected
-    batched = jobs.run_hourly_activity(spark, source, f"{scratch}/b", f"{scratch}/b-ckpt", max_files_per_trigger=1)
-    assert multiset(batched.all) == expected
-    assert batched.closed.count() > 0
+def test_hourly_counts_do_not_depend_on_batching_or_order(spark, data_dir, scratch):
+    """Also where copies of a change differ in their event time and the log is out of order."""
+    for name, folder in (("sf0.001", "a"), ("odd", "b")):
+        source = f"{scratch}/{folder}/log"
+        log = split_log(spark, f"{data_dir}/{name}", source, 3)
+        expected = multiset(changes.hourly_link_activity(changes.valid_changes(log)))
+        got = jobs.run_hourly_activity(spark, source, f"{scratch}/{folder}/out", f"{scratch}/{folder}/ckpt", 1)
+        assert multiset(got) == expected
+
+
+def test_jobs_go_on_with_new_files(spark, data_dir, scratch):
+    """Each job stops after two files, then a later run finds the third."""
+    root, source = f"{data_dir}/sf0.001", f"{scratch}/log"
+    log = split_log(spark, root, f"{scratch}/parts", 3)
+    os.makedirs(source)
+    t = dump_tables(spark, root)
+    for n in (2, 3):
+        for i in range(n):
+            if not os.path.exists(f"{source}/part_{i:03d}"):
+                shutil.copytree(f"{scratch}/parts/part_{i:03d}", f"{source}/part_{i:03d}")
+        ingested = jobs.run_change_ingest(spark, source, f"{scratch}/i", f"{scratch}/ic").changes
+        hourly = jobs.run_hourly_activity(spark, source, f"{scratch}/h", f"{scratch}/hc")
+        pairs = jobs.run_streaming_mutual_links(spark, t, source, f"{scratch}/p", f"{scratch}/pc")
+    valid = changes.valid_changes(log)
+    state = changes.merge_link_changes(t.pagelinks, valid)
+    assert multiset(ingested) == multiset(valid)
+    assert multiset(hourly) == multiset(changes.hourly_link_activity(valid))
+    assert multiset(pairs) == multiset(pipeline.mutual_links(pipeline.DumpTables(t.page, state, t.redirect, t.linktarget)))
 
 
 def test_streaming_pairs_equal_pairs_of_merged_state(spark, data_dir, scratch):

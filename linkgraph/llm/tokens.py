@@ -17,6 +17,8 @@ from array import array
 
 #: White space of three characters, or of two at the end: such a run may be one token.
 _LONG_SPACE = re.compile(r"\s\s(?:\s|$)")
+#: A text without any of these has no two white-space characters in a row.
+_SPACE_SIGNS = ["  ", "\n\n", " \n", "\n "] + [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 #: Words whose IDs a worker keeps, about 150 MB at most; then it starts anew.
 WORDS_KEPT = 800_000
 _MARKS = string.punctuation
@@ -78,7 +80,7 @@ class TextEncoder:
         """The IDs of ``text`` as little-endian uint32 bytes; none for NULL."""
         if not text:
             return b""
-        if _LONG_SPACE.search(text):
+        if any(map(text.__contains__, _SPACE_SIGNS)) and _LONG_SPACE.search(text):
             return ids_as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.after_space) + len(self.at_start) > WORDS_KEPT:
             self.after_space.clear()

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkgraph.functions.columns import (
@@ -129,6 +129,33 @@ def late_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def link_history(pagelinks: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every period in which a link was present: ``(pl_from, pl_target_id, valid_from, valid_to)``.
+
+    ``changes`` are valid first copies.  ``valid_from`` is NULL for links that
+    were there before the log, ``valid_to`` for those still present.  Of changes to
+    a link at one instant the one with the largest ``change_id`` counts, and a change
+    that alters nothing neither ends nor starts a period.
+    """
+    states = changes.groupBy(*LINK_KEY, F.col("event_time").alias("valid_from")).agg(
+        F.max_by(F.col("action") == "insert", "change_id").alias("_present")
+    )
+    before_log = (
+        pagelinks.where(F.col("pl_from").isNotNull())
+        .select(*LINK_KEY)
+        .distinct()
+        .select(*LINK_KEY, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(True).alias("_present"))
+    )
+    in_time = Window.partitionBy(*LINK_KEY).orderBy(F.asc_nulls_first("valid_from"))
+    turns = (
+        before_log.unionByName(states)
+        .withColumn("_before", F.lag("_present", 1, False).over(in_time))
+        .where("_present != _before")
+    )
+    ended = turns.withColumn("valid_to", F.lead("valid_from").over(in_time))
+    return ended.where("_present").select(*LINK_KEY, "valid_from", "valid_to")
+
+
 # --- link state per day as bit masks --------------------------------------------------------
 
 
@@ -178,13 +205,11 @@ def daily_presence(pagelinks: DataFrame, changes: DataFrame, first_day: dt.date,
     return joined.select(*LINK_KEY, mask.alias("mask")).where(F.col("mask") != 0)
 
 
-def new_pairs_by_day(edge_masks: DataFrame, first_day: dt.date, n_days: int) -> DataFrame:
-    """Pairs that become mutual on each day, from per-edge presence masks.
+def pair_presence(edge_masks: DataFrame) -> DataFrame:
+    """``(page_a, page_b, mask)``: the midnights at which two pages link to each other.
 
     ``edge_masks`` holds ``(source_final, target_final, mask)`` rows, possibly
     several per edge; an edge is present at a midnight when any of its rows is.
-    Output ``(day, page_a, page_b)`` for each day whose end finds the pair
-    mutual while the midnight before did not.
     """
     src, dst = F.col("source_final"), F.col("target_final")
     e = edge_masks.where(src.isNotNull() & dst.isNotNull() & (src != dst))
@@ -192,11 +217,19 @@ def new_pairs_by_day(edge_masks: DataFrame, first_day: dt.date, n_days: int) ->
         F.bit_or(F.when(src < dst, F.col("mask")).otherwise(F.lit(0).cast("long"))).alias("_up"),
         F.bit_or(F.when(src > dst, F.col("mask")).otherwise(F.lit(0).cast("long"))).alias("_down"),
     )
-    mutual = per_pair.select("page_a", "page_b", F.col("_up").bitwiseAND(F.col("_down")).alias("_m"))
-    rising = mutual.select(
+    return per_pair.select("page_a", "page_b", F.col("_up").bitwiseAND(F.col("_down")).alias("mask")).where("mask != 0")
+
+
+def new_pairs_by_day(edge_masks: DataFrame, first_day: dt.date, n_days: int) -> DataFrame:
+    """Pairs that become mutual on each day, from per-edge presence masks (see :func:`pair_presence`).
+
+    Output ``(day, page_a, page_b)`` for each day whose end finds the pair
+    mutual while the midnight before did not.
+    """
+    rising = pair_presence(edge_masks).select(
         "page_a",
         "page_b",
-        F.col("_m").bitwiseAND(F.bitwise_not(F.shiftleft(F.col("_m"), 1))).alias("_new"),
+        F.col("mask").bitwiseAND(F.bitwise_not(F.shiftleft(F.col("mask"), 1))).alias("_new"),
     ).where(F.col("_new") > 1)
     bits = F.expr(f"filter(sequence(1, {n_days}), b -> (shiftright(_new, b) & 1) = 1)")
     days = rising.select("page_a", "page_b", F.explode(bits).alias("_b"))

@@ -293,6 +293,41 @@ def _one_round(edges: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     )
 
 
+def largest_component_by_day(pair_masks: DataFrame, n_days: int, work_dir: str) -> DataFrame:
+    """``(day_index, n_pages)``: size of the largest component at the end of each day that has a pair.
+
+    ``pair_masks`` has ``(page_a, page_b, mask)``, with bit ``d + 1`` set if the pair
+    holds at the end of day ``d``.  Pairs that hold on every day are joined once, into
+    blocks of pages.  The components of a day then join blocks by the other pairs of
+    that day, all days in one run, so the work follows the pairs that change.
+    """
+    ws = Workspace(pair_masks.sparkSession, work_dir)
+    whole = (1 << n_days + 1) - 2
+    days = F.col("mask").bitwiseAND(F.lit(whole))
+    pairs = ws.materialize(pair_masks.select("page_a", "page_b", days.alias("mask")).where("mask != 0"), "pair_days")
+    found, _ = star_components(pairs.where(F.col("mask") == whole), f"{ws.root}/lasting")
+    blocks = ws.materialize(found, "blocks")
+    sizes = ws.materialize(blocks.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")), "block_sizes")
+
+    a, b = (blocks.select(F.col("vertex").alias(end), F.col("component_id").alias(f"_{end}")) for end in ("page_a", "page_b"))
+    day = F.explode(F.expr(f"filter(sequence(0, {n_days - 1}), d -> (shiftright(mask, d + 1) & 1) = 1)"))
+    block = lambda end: F.struct("day_index", F.coalesce(f"_{end}", end).alias("block")).alias(end)
+    changing = pairs.where(F.col("mask") != whole).join(a, "page_a", "left").join(b, "page_b", "left")
+    daily = changing.withColumn("day_index", day).select(block("page_a"), block("page_b"))
+    joined, _ = star_components(daily, f"{ws.root}/daily")
+    members = joined.select("component_id", F.col("vertex.day_index").alias("day_index"), F.col("vertex.block").alias("block"))
+    grown = (
+        members.join(sizes.select(F.col("component_id").alias("block"), "n"), "block", "left")
+        .groupBy("day_index", "component_id")
+        .agg(F.sum(F.coalesce("n", F.lit(1))).alias("n_pages"))
+        .select("day_index", "n_pages")
+    )
+    # Blocks hold on every day, whether or not a pair of that day touches them.
+    alone = sizes.agg(F.max("n").alias("n_pages")).where("n_pages is not null")
+    every_day = alone.select(F.explode(F.sequence(F.lit(0), F.lit(n_days - 1))).alias("day_index"), "n_pages")
+    return grown.unionByName(every_day).groupBy("day_index").agg(F.max("n_pages").alias("n_pages"))
+
+
 def update_components(old_pairs: DataFrame, old_labels: DataFrame, new_pairs: DataFrame, work_dir: str) -> DataFrame:
     """Component labels of ``new_pairs`` from those of ``old_pairs``, recomputing only what changed.
 

@@ -6,7 +6,9 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linkgraph.functions.columns import utc_day
 from linkgraph.operators import changes, components
 from linkgraph.operators.stars import star_components
 from linkgraph.plans import pipeline
@@ -73,12 +75,35 @@ def new_mutual_pairs_daily(
     spark: SparkSession, root: str, first_day: dt.date = LOG_FIRST_DAY, n_days: int = LOG_DAYS
 ) -> DataFrame:
     """Mutual pairs that first hold at the end of each day of the change log."""
-    t = dump_tables(spark, root)
     valid = changes.valid_changes(table(spark, root, "link_changes"))
+    return changes.new_pairs_by_day(_daily_edges(spark, root, valid, first_day, n_days), first_day, n_days)
+
+
+def _daily_edges(spark: SparkSession, root: str, valid: DataFrame, first_day: dt.date, n_days: int) -> DataFrame:
+    """Page links with a mask of the midnights at which they were present."""
+    t = dump_tables(spark, root)
     masks = changes.daily_presence(t.pagelinks, valid, first_day, n_days)
     daily = pipeline.DumpTables(t.page, masks, t.redirect, t.linktarget)
-    edges = pipeline.graph_edges(daily, carry=("mask",))
-    return changes.new_pairs_by_day(edges, first_day, n_days)
+    return pipeline.graph_edges(daily, carry=("mask",))
+
+
+def component_growth_daily(
+    spark: SparkSession, root: str, first_day: dt.date = LOG_FIRST_DAY, n_days: int = LOG_DAYS
+) -> DataFrame:
+    """Pages in the largest component of mutual links at the end of each day with changes."""
+    valid = changes.valid_changes(table(spark, root, "link_changes"))
+    pairs = changes.pair_presence(_daily_edges(spark, root, valid, first_day, n_days))
+    largest = components.largest_component_by_day(pairs, n_days, run_folder(spark, "growth"))
+    sizes = largest.select(F.date_add(F.lit(first_day), F.col("day_index")).alias("day"), "n_pages")
+    days = valid.select(utc_day("event_time").alias("day")).distinct()
+    return days.join(sizes, "day", "left").select("day", F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"))
+
+
+def link_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a link was present, stored as a history table."""
+    valid = changes.valid_changes(table(spark, root, "link_changes"))
+    history = changes.link_history(table(spark, root, "pagelinks"), valid)
+    return Workspace(spark, run_folder(spark, "history")).materialize(history, "link_history")
 
 
 def incremental_components(spark: SparkSession, root: str) -> DataFrame:

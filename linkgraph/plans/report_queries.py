@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.operators import approx, links, quality, reports
+from linkgraph.operators import approx, distances, links, quality, reports
 from linkgraph.plans import pipeline
 from linkgraph.plans.context import dump_tables, run_folder, table
 from linkgraph.schemas import GRAPH_INPUTS
@@ -86,6 +86,11 @@ def approx_reciprocity_rate(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_reciprocity_rate(_edges(spark, root))
 
 
+def click_distances(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    """Fewest clicks from page ``start`` to every page that can be reached from it."""
+    return distances.click_distances(reports.proper_edges(_edges(spark, root)), start, run_folder(spark, "clicks"))
+
+
 # --- redirect checks ---------------------------------------------------------------------------
 
 

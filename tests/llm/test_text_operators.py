@@ -113,6 +113,19 @@ def test_near_duplicates_against_all_pairs(docs, repeated):
     assert left - {None} == set(group.values())
 
 
+def test_passages_of_many_documents_do_not_depend_on_how_they_are_read(spark):
+    texts = [f"{prose(20 + i)} {SHARED} {prose(15)}" for i in range(40)] + [f"{SHARED} {prose(30)} {SHARED}", prose(200)]
+    rows = [(7 * i + 2, text) for i, text in enumerate(texts)]
+    RNG.shuffle(rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (shared_passages(table.repartition(n)).collect() for n in (1, 20))
+    assert sorted((r.doc_id, r.class_id) for r in one) == [(7 * i + 2, 2) for i in range(41)]
+    assert sorted(one) == sorted(many)
+    place = {r.doc_id: r.passages for r in one}
+    assert all(abs(place[7 * i + 2][0].first_word - 20 - i) <= 12 for i in range(40))
+    assert len(place[7 * 40 + 2]) == 2
+
+
 def test_leaks_and_shared_passages(spark, docs, repeated):
     items = spark.createDataFrame([(7, ITEM), (8, prose(30)), (9, None), (10, "")], "item_id long, text string")
     assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(37, 7, 1, 1.0)]

@@ -241,33 +241,6 @@ def redirect_chains(rmap: DataFrame, max_hops: int = 8) -> DataFrame:
     a source, reached in at most ``max_hops`` steps.  Chains that revisit a page
     (cycles) or are unfinished after ``max_hops`` steps give no row.  A source
     with two destinations branches, and each finished branch gives a row.
-
-    Each step is one join of the current chain ends with the map; the chain
-    state carries its visited pages (at most ``max_hops + 1`` of them), so the
-    plan is a linear sequence of ``max_hops + 1`` joins.
     """
-    if max_hops < 1:
-        raise ValueError("max_hops must be at least 1")
-    steps = rmap.select(F.col("rd_source").alias("_from"), F.col("rd_target").alias("_to")).distinct()
-    state = steps.select(
-        F.col("_from").alias("origin"),
-        F.col("_to").alias("current"),
-        F.array("_from", "_to").alias("visited"),
-        F.col("_from").eqNullSafe(F.col("_to")).alias("cycle"),
-        F.lit(False).alias("done"),
-    ).where(~F.col("cycle"))
-    for _ in range(max_hops - 1):
-        joined = state.join(steps, (state.current == steps._from) & ~state.done, "left")
-        extended = F.col("_to").isNotNull()
-        state = joined.select(
-            "origin",
-            F.when(extended, F.col("_to")).otherwise(F.col("current")).alias("current"),
-            F.when(extended, F.concat("visited", F.array("_to"))).otherwise(F.col("visited")).alias(
-                "visited"
-            ),
-            (extended & F.array_contains("visited", F.col("_to"))).alias("cycle"),
-            (~extended).alias("done"),
-        ).where(~F.col("cycle"))
-    # A chain is finished when its current page starts no further step.
-    finished = state.join(steps, state.current == steps._from, "left_anti")
-    return finished.select(F.col("origin").alias("rd_source"), F.col("current").alias("rd_target")).distinct()
+    ended = redirect_chain_walk(rmap, max_hops).where("outcome = 'page'")
+    return ended.select("rd_source", F.col("end_page").alias("rd_target")).distinct()

@@ -126,6 +126,17 @@ def test_passages_of_many_documents_do_not_depend_on_how_they_are_read(spark):
     assert len(place[7 * 40 + 2]) == 2
 
 
+def test_passages_are_told_apart_where_many_texts_share_a_phrase(spark):
+    """Each passage has two owners; all hold one phrase, and exact passages have just 50 words."""
+    phrase, rows = prose(34), []
+    for k in range(120):
+        passage = f"{prose(8)} {phrase} {prose(8)}"
+        rows += [(2 * k + i, f"{prose(49 + i)} left{i} {passage} right{i} {prose(50)}") for i in (0, 1)]
+    found = {r.doc_id: r for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {d: r.class_id for d, r in found.items()} == {k: k - k % 2 for k in range(240)}
+    assert all([tuple(p) for p in r.passages] == [(50 + d % 2, 99 + d % 2)] for d, r in found.items())
+
+
 def test_leaks_and_shared_passages(spark, docs, repeated):
     items = spark.createDataFrame([(7, ITEM), (8, prose(30)), (9, None), (10, "")], "item_id long, text string")
     assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(37, 7, 1, 1.0)]

@@ -137,6 +137,19 @@ def test_passages_are_told_apart_where_many_texts_share_a_phrase(spark):
     assert all([tuple(p) for p in r.passages] == [(50 + d % 2, 99 + d % 2)] for d, r in found.items())
 
 
+def test_a_shared_header_or_footer_hides_no_near_passage(spark):
+    header, footer, words = prose(12), prose(60), prose(80).split()
+    near = " ".join(words[:40] + ["other"] + words[41:])
+    rows = [(1, f"{header} {prose(99)} left1 {' '.join(words)} right1 {prose(70)}"), (2, f"{header} {prose(99)} left2 {near} right2 {prose(70)}")]
+    rows += [(d + 2, f"{text} {footer}") for d, text in rows]
+    one, two = (
+        {r.doc_id: [tuple(p) for p in r.passages] for r in shared_passages(spark.createDataFrame(part, "doc_id long, text string")).collect()}
+        for part in (rows[:2], rows[2:])
+    )
+    assert one == {1: [(112, 191)], 2: [(112, 191)]}
+    assert {d: len(p) for d, p in two.items()} == {3: 2, 4: 2}
+
+
 def test_leaks_and_shared_passages(spark, docs, repeated):
     items = spark.createDataFrame([(7, ITEM), (8, prose(30)), (9, None), (10, "")], "item_id long, text string")
     assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(37, 7, 1, 1.0)]

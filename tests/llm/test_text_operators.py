@@ -150,6 +150,17 @@ def test_a_shared_header_or_footer_hides_no_near_passage(spark):
     assert {d: len(p) for d, p in two.items()} == {3: 2, 4: 2}
 
 
+def test_passages_with_a_word_added_or_left_out_are_found(spark):
+    rows = []
+    for k in range(60):
+        words = prose(50 + k % 11 + k % 2 * 2).split()
+        middle = len(words) // 2
+        changed = words[:middle] + ["other"] * (1 - k % 2) + words[middle + k % 2 :]
+        rows += [(2 * k, f"{prose(60)} {' '.join(words)} {prose(60)}"), (2 * k + 1, f"{prose(90)} {' '.join(changed)} {prose(20)}")]
+    found = {r.doc_id: r.class_id for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: k - k % 2 for k in range(120)}
+
+
 def test_leaks_and_shared_passages(spark, docs, repeated):
     items = spark.createDataFrame([(7, ITEM), (8, prose(30)), (9, None), (10, "")], "item_id long, text string")
     assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(37, 7, 1, 1.0)]

@@ -161,6 +161,16 @@ def test_passages_with_a_word_added_or_left_out_are_found(spark):
     assert found == {k: k - k % 2 for k in range(120)}
 
 
+def test_no_passage_with_a_replaced_word_is_missed(spark):
+    rows = []
+    for k in range(150):
+        words = prose(50 + k % 11).split()
+        changed = words[:25] + ["other"] + words[26:]
+        rows += [(2 * k, f"{prose(60)} {' '.join(words)} {prose(60)}"), (2 * k + 1, f"{prose(90)} {' '.join(changed)} {prose(20)}")]
+    found = {r.doc_id: r.class_id for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: k - k % 2 for k in range(300)}
+
+
 def test_leaks_and_shared_passages(spark, docs, repeated):
     items = spark.createDataFrame([(7, ITEM), (8, prose(30)), (9, None), (10, "")], "item_id long, text string")
     assert [tuple(r) for r in find_leaks(docs, items).collect()] == [(37, 7, 1, 1.0)]

@@ -6,6 +6,7 @@ Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from linkgraph.llm.chat import format_chats
 from linkgraph.llm.common import documents
 from linkgraph.llm.decontamination import find_leaks
 from linkgraph.llm.fingerprints import as_text, fingerprint, resemblance, with_next_text
+from linkgraph.llm.mixing import mix_sources
 from linkgraph.llm.packing import pack_documents
 from linkgraph.llm.passages import shared_passages
 from linkgraph.llm.quality import quality_score, train_quality
@@ -128,3 +130,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation turn with its repaired role and its part of the training text."""
     return format_chats(spark.read.parquet(f"{root}/conversations.parquet"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mixture of the sources takes.
+
+    Sources in code-point order, NULL last, weigh 3, 1 and 2 in turn.  The mixture has half
+    as many words again as the corpus, and takes none more than twice.
+    """
+    docs = documents(spark, root)
+    names = sorted((r["source"] for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s))
+    mixed = mix_sources(docs, dict(zip(names, cycle((3, 1, 2)), strict=False)), share=1.5, most=2)
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, piece: n + piece["n_words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))

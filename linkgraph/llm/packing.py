@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linkgraph.llm.common import arrow_rows, row_schema, stage
+from linkgraph.llm.common import arrow_rows, row_schema, stage, text_batches
 from linkgraph.llm.tokens import encoder, ids_as_bytes
 
 PLAN = "length int, first_rank long, last_rank long, first_sequence long, offset int"
@@ -95,10 +95,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard = encoder(tokenizer_path).encode, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch, texts in text_batches(batches):
             rows: list[list] = [[] for _ in schema.fields]
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = encode(text) + end
+            for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+                ids = encode(text.decode()) + end
                 n = len(ids) // 4
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for k, (i, j) in enumerate(zip(bounds, bounds[1:], strict=False)):

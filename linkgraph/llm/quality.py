@@ -10,10 +10,8 @@ combined into one probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,9 +149,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 1000, seed: in
 def quality_score(network: ByteNetwork, text: str = "text") -> Column:
     """A column with the probability that each whole text is good."""
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([network.score(x) for x in texts], dtype="float64")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array((network.score(x.as_py()) for x in texts), pa.float64())
 
     return score(F.col(text))

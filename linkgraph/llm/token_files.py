@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from linkgraph.llm.common import arrow_rows, order_shards, row_schema, stage
+from linkgraph.llm.common import arrow_rows, order_shards, row_schema, stage, text_batches
 from linkgraph.llm.tokens import encoder, ids_as_bytes
 from linkgraph.sources.io import read_parquet
 
@@ -152,8 +152,8 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = encoder(tokenizer_path).encode
-        for batch in batches:
-            ids = [of(x) + end for x in batch.column("text").to_pylist()]
+        for batch, texts in text_batches(batches):
+            ids = [of(x.decode()) + end for x in texts]
             yield arrow_rows(arrow_schema, [batch.column("doc_id"), ids])
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)

@@ -64,14 +64,15 @@ def ids_as_bytes(ids: list[int]) -> bytes:
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file of the byte-level BPE kind.
 
-    Names of special tokens that occur in a text are ordinary text.
+    The IDs are those of ``Tokenizer.encode`` without added special tokens: where the
+    name of a special token stands in a text, it becomes that token.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.at_start = _WordIds(self.tokenizer, "")
         self.after_space = _WordIds(self.tokenizer, " ", self.at_start)
         self.line_break = self.at_start["\n"]
@@ -80,7 +81,8 @@ class TextEncoder:
         """The IDs of ``text`` as little-endian uint32 bytes; none for NULL."""
         if not text:
             return b""
-        if any(map(text.__contains__, _SPACE_SIGNS)) and _LONG_SPACE.search(text):
+        long_space = any(map(text.__contains__, _SPACE_SIGNS)) and _LONG_SPACE.search(text)
+        if long_space or any(map(text.__contains__, self.special)):
             return ids_as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self.after_space) + len(self.at_start) > WORDS_KEPT:
             self.after_space.clear()

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from linkgraph.llm import chat, queries, token_files
 from linkgraph.llm.decontamination import drop_leaks, find_leaks
@@ -48,10 +49,13 @@ def repeated(spark):
 
 
 def test_word_by_word_ids_equal_whole_texts():
-    of = encoder(queries.tokenizer_path())
+    """Also where a text names a special token."""
+    of, plain = encoder(queries.tokenizer_path()), Tokenizer.from_file(queries.tokenizer_path())
     texts = ["".join(RNG.choices("ab \n\t'sé1.  ,", k=RNG.randint(0, 12))) for _ in range(3000)] + TEXTS
+    texts += ["a <|endoftext|> b", "<|endoftext|>", "end.<|endoftext|>\nNext", "<|endoftext |>", "a  <|endoftext|><|endoftext|>"]
     for text in texts:
-        assert of.encode(text) == ids_as_bytes(of.tokenizer.encode(text or "", add_special_tokens=False).ids)
+        assert of.encode(text) == ids_as_bytes(plain.encode(text or "", add_special_tokens=False).ids)
+    assert of.encode("<|endoftext|>") == ids_as_bytes([plain.token_to_id("<|endoftext|>")])
 
 
 @pytest.mark.parametrize("capacity", [7, 100, 1024])

@@ -1,54 +1,33 @@
-"""Connected components of the pair graph by minimum-label propagation.
+"""Minimum-label propagation over the pair graph, and component labels that follow its changes.
 
 Every vertex starts labelled with its own ID.  One synchronous round replaces
 each label by the minimum of its own and its neighbours' labels, so after round
 k a label is the smallest ID within k hops, and a final label is the smallest
 ID of the component.
 
-The loop in :func:`connected_components` runs one Spark job per round:
-
-* The undirected edge list is built once and written to the run folder as a
-  table bucketed by source vertex; every round's labels are written bucketed
-  by vertex into the same number of buckets.  So changed labels meet the
-  edges, and received minima meet the labels, without an exchange of either
-  stored side: a round's only shuffle is the partial-aggregated minima.
-* Only labels that changed in the previous round are sent.  Labels only
-  decrease, so the minimum over changed neighbours gives the same labels as
-  the full round.
-* Each round's labels are written out and read back, which cuts the lineage
-  durably (a lost executor recomputes from files, not from round 1), and the
-  number of changed labels is taken from the same job with ``observe``.
-* Every ``checkpoint_interval`` rounds, and at convergence, the labels are
-  stored as a named snapshot under an input fingerprint; ``resume=True``
-  continues from the latest complete snapshot of the same input.
+The loop in :func:`propagate_to_end` runs one Spark job per round and tells in which
+round each label settles.  Where only the labels matter, use
+:mod:`linkgraph.operators.stars`, which needs far fewer rounds.
+
+* The edge list is written once, bucketed by source vertex.  The edges of a hub are dealt
+  to several parts with buckets of their own, so no task holds all of them; only labels
+  that changed in the previous round are sent to the parts.  Labels only decrease, so
+  the minimum over changed neighbours gives the same labels as the full round.
+* Each round's labels are written bucketed by vertex and read back, which cuts the
+  lineage durably: a lost executor recomputes from files, not from round 1.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linkgraph.operators.pairs import non_null_pairs, undirected_edges, vertices
-from linkgraph.operators.stars import star_components
-from linkgraph.schemas import PAIRS, ROUND_LABELS
-from linkgraph.sources.io import (
-    BucketedStore,
-    Workspace,
-    is_complete,
-    list_children,
-    read_parquet,
-    remove_own_path,
-    write_table,
-)
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    """Propagation needed more rounds than the cap allows; no labels are returned."""
-
+from linkgraph.operators.stars import ComponentsDidNotConverge, star_components
+from linkgraph.schemas import PAIRS
+from linkgraph.sources.io import BucketedStore, Workspace, read_parquet, remove_own_path, write_table
 
 # --- single steps ------------------------------------------------------------
 
@@ -80,7 +59,7 @@ def propagate(edges: DataFrame, labels: DataFrame, rounds: int = 1) -> DataFrame
     """``rounds`` synchronous rounds composed lazily: ``(pageid, component_id)``.
 
     Each round reads the previous labels twice, so the plan doubles per round;
-    use :func:`connected_components` for runs to convergence.
+    use :func:`propagate_to_end` for runs to convergence.
     """
     if rounds < 0:
         raise ValueError("rounds must be non-negative")
@@ -103,183 +82,85 @@ def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 @dataclass
-class ComponentsRun:
-    """Result of :func:`connected_components`.
+class PropagationRun:
+    """Result of :func:`propagate_to_end`.
 
-    ``labels`` has ``(pageid, component_id, settle_round)``, where
-    ``settle_round`` is the round in which the vertex first held its final
-    label (its hop distance to the component's smallest vertex).  ``trace``
-    lists ``(round, changes)`` for the rounds run by this call.
+    ``labels`` has ``(pageid, component_id, settle_round)``, where ``settle_round`` is the round
+    in which the vertex first held its final label: its hop distance to the component's
+    smallest vertex.  ``trace`` lists ``(round, changed labels)``; its last round changed none.
     """
 
     labels: DataFrame
     trace: list[tuple[int, int]]
-    rounds: int
-    fingerprint: str
-    snapshot_root: str
-    resumed_from: int | None = None
-    snapshots: list[int] = field(default_factory=list)
 
 
-_SNAPSHOT_NAME = re.compile(r"^iteration_(\d+)\.(parquet|jsonl)$")
+def split_hubs(edges: DataFrame, hub_edges: int) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with a ``part``, and ``(vertex, parts)`` of the vertices whose edges have more than one.
 
-
-def latest_snapshot(spark, snapshot_root: str, fmt: str = "parquet") -> int | None:
-    """Round number of the latest completely written snapshot under ``snapshot_root``."""
-    ext = "parquet" if fmt == "parquet" else "jsonl"
-    best = None
-    for name in list_children(spark, snapshot_root):
-        m = _SNAPSHOT_NAME.match(name)
-        if not m or m.group(2) != ext:
-            continue
-        k = int(m.group(1))
-        if is_complete(spark, f"{snapshot_root}/{name}") and (best is None or k > best):
-            best = k
-    return best
+    A part has about ``hub_edges`` edges of a vertex at most.
+    """
+    degrees = edges.groupBy(F.col("source_vertex").alias("vertex")).agg(F.count(F.lit(1)).alias("n"))
+    hubs = degrees.where(F.col("n") > hub_edges).select("vertex", F.ceil(F.col("n") / hub_edges).cast("int").alias("parts"))
+    part = F.coalesce(F.pmod(F.hash("target_vertex"), F.col("parts")), F.lit(0))
+    dealt = edges.join(hubs, edges.source_vertex == hubs.vertex, "left")
+    return dealt.select("source_vertex", part.alias("part"), "target_vertex"), hubs
 
 
-def connected_components(
+def propagate_to_end(
     pairs: DataFrame,
     work_dir: str,
-    checkpoint_interval: int = 3,
-    snapshot_dir: str | None = None,
     max_iterations: int | None = None,
-    resume: bool = False,
-    fmt: str = "parquet",
     first: str = "page_a",
     second: str = "page_b",
-) -> ComponentsRun:
-    """Label every vertex of a pair table with the smallest ID in its component.
-
-    Rounds are synchronous, so round k leaves the smallest ID within k hops and
-    ``settle_round`` is the hop distance to the component's smallest vertex.  Where
-    only the labels matter, :func:`linkgraph.operators.stars.star_components` finds
-    them in far fewer rounds.
-
-    ``pairs`` may hold NULL ends (dropped), repeats and either orientation.
-    ``work_dir`` receives the edge list and per-round labels; ``snapshot_dir``
-    (default ``<work_dir>/snapshots``) receives the named snapshots, written in
-    ``fmt``.  With ``max_iterations``, a run that has not converged after that
-    many rounds raises :class:`ComponentsDidNotConverge`.
+    hub_edges: int = 1_000_000,
+) -> PropagationRun:
+    """Run synchronous rounds of label propagation over a pair table until one changes nothing.
+
+    ``pairs`` may hold NULL ends (dropped), repeats and either orientation.  Edges and labels
+    are written under ``work_dir``.  A run that has not converged after ``max_iterations``
+    rounds raises :class:`~linkgraph.operators.stars.ComponentsDidNotConverge`.
     """
-    if checkpoint_interval < 1:
-        raise ValueError("checkpoint_interval must be at least 1")
     if max_iterations is not None and max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
-    spark = pairs.sparkSession
-    work_dir = work_dir.rstrip("/")
-    snapshot_dir = (snapshot_dir or f"{work_dir}/snapshots").rstrip("/")
-
-    # The pairs are staged once, so the plan that made them runs once; the
-    # edge list and the vertex set are both read from the stored copy.
-    pairs_path = f"{work_dir}/pairs.parquet"
-    write_table(
-        non_null_pairs(pairs.select(F.col(first).alias("page_a"), F.col(second).alias("page_b"))),
-        pairs_path,
-    )
-    clean = read_parquet(spark, pairs_path, PAIRS)
-
-    # The edge list and every round's labels are bucketed by vertex into the
-    # same number of buckets: labels meet edges, and received minima meet
-    # labels, without shuffling the stored side.
+    spark, work = pairs.sparkSession, work_dir.rstrip("/")
+    write_table(non_null_pairs(pairs.select(F.col(first).alias("page_a"), F.col(second).alias("page_b"))), f"{work}/pairs.parquet")
+    clean = read_parquet(spark, f"{work}/pairs.parquet", PAIRS)
+    dealt, hubs = split_hubs(undirected_edges(clean), hub_edges)
+    hubs = Workspace(spark, work).materialize(hubs, "hubs")
     store = BucketedStore(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    # The edge list, written once; its fingerprint identifies the input graph.
-    edges_path = f"{work_dir}/edges.parquet"
-    fp_obs = Observation("edge_fingerprint")
-    edges = undirected_edges(clean).observe(
-        fp_obs,
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("source_vertex", "target_vertex")).alias("h"),
+    edges = store.write(dealt, f"{work}/edges.parquet", "source_vertex", "part")
+    labels = vertices(clean).select(
+        "pageid", F.col("pageid").alias("component_id"), F.lit(0).alias("settle_round"), F.lit(True).alias("changed")
     )
-    stored_edges = store.write(edges, edges_path, "source_vertex").persist(StorageLevel.MEMORY_AND_DISK)
-    fp_metrics = fp_obs.get
-    fingerprint = f"{int(fp_metrics['n'])}-{(fp_metrics['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-    snapshot_root = f"{snapshot_dir}/input_{fingerprint}"
-    snapshots = Workspace(spark, snapshot_root, fmt)
-
-    start_round = 0
-    resumed_from = None
-    if resume:
-        resumed_from = latest_snapshot(spark, snapshot_root, fmt)
-    if resumed_from is not None:
-        start_round = resumed_from
-        labels = snapshots.read(f"iteration_{resumed_from}", schema=ROUND_LABELS)
-    else:
-        labels = vertices(clean).select(
-            F.col("pageid"),
-            F.col("pageid").alias("component_id"),
-            F.lit(0).alias("settle_round"),
-            F.lit(True).alias("changed"),
-        )
-
     trace: list[tuple[int, int]] = []
-    written: list[int] = []
-    previous_scratch: str | None = None
-    k = start_round
-    converged = resumed_from is not None and _snapshot_converged(labels)
+    previous = None
     try:
-        while not converged:
-            k += 1
-            new_labels = _one_round(stored_edges, labels, k)
-            obs = Observation(f"round_{k}")
-            new_labels = new_labels.observe(
-                obs,
-                F.count_if(F.col("settle_round") == k).alias("changes"),
-                F.count_if("changed").alias("lowered"),
+        while not trace or trace[-1][1]:
+            k = len(trace) + 1
+            if max_iterations is not None and k > max_iterations:
+                raise ComponentsDidNotConverge(f"labels still changing after {max_iterations} rounds")
+            changed = Observation(f"round_{k}")
+            path = f"{work}/round_{k}.parquet"
+            labels = store.write(
+                _one_round(edges, hubs, labels, k).observe(changed, F.count_if("changed").alias("n")), path, "pageid"
             )
-            current_scratch = None
-            if k % checkpoint_interval == 0:
-                labels = store.write(new_labels, snapshots.path(f"iteration_{k}"), "pageid", fmt)
-                written.append(k)
-                metrics = obs.get
-            else:
-                current_scratch = f"{work_dir}/rounds/round_{k}.parquet"
-                labels = store.write(new_labels, current_scratch, "pageid")
-                metrics = obs.get
-                if int(metrics["lowered"]) == 0:
-                    labels = store.write(labels, snapshots.path(f"iteration_{k}"), "pageid", fmt)
-                    written.append(k)
-            # Nothing reads the previous round's scratch copy any more.
-            if previous_scratch is not None:
-                remove_own_path(spark, previous_scratch)
-            previous_scratch = current_scratch
-            changes = int(metrics["changes"])
-            trace.append((k, changes))
-            # No label was lowered by what it received: every edge now joins
-            # equal labels, the propagation fixpoint.
-            converged = int(metrics["lowered"]) == 0
-            if not converged and max_iterations is not None and k >= max_iterations:
-                raise ComponentsDidNotConverge(
-                    f"labels still changing after {k} rounds (cap {max_iterations})"
-                )
+            trace.append((k, int(changed.get["n"])))
+            if previous:  # nothing reads the labels of the round before any more
+                remove_own_path(spark, previous)
+            previous = path
     finally:
-        stored_edges.unpersist()
         store.close()
-    if previous_scratch is not None:
-        remove_own_path(spark, previous_scratch)
-    final = snapshots.read(f"iteration_{k}", schema=ROUND_LABELS) if written else labels
-    return ComponentsRun(
-        labels=final.select("pageid", "component_id", "settle_round"),
-        trace=trace,
-        rounds=k,
-        fingerprint=fingerprint,
-        snapshot_root=snapshot_root,
-        resumed_from=resumed_from,
-        snapshots=written,
-    )
-
-
-def _snapshot_converged(labels: DataFrame) -> bool:
-    """A snapshot taken at convergence has no changed label."""
-    return labels.where("changed").limit(1).count() == 0
+    final = read_parquet(spark, previous, labels.schema)
+    return PropagationRun(final.select("pageid", "component_id", "settle_round"), trace)
 
 
-def _one_round(edges: DataFrame, labels: DataFrame, k: int) -> DataFrame:
-    """Round ``k`` of delta propagation over ``edges`` (cached, partitioned by source)."""
-    sent = labels.where("changed").select(F.col("pageid").alias("_u"), F.col("component_id").alias("_c"))
+def _one_round(edges: DataFrame, hubs: DataFrame, labels: DataFrame, k: int) -> DataFrame:
+    """Labels after round ``k``, from those that the round before changed."""
+    sent = labels.where("changed").join(hubs, labels.pageid == hubs.vertex, "left")
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    sent = sent.select(F.col("pageid").alias("source_vertex"), parts.alias("part"), F.col("component_id").alias("_c"))
     received = (
-        edges.join(sent, edges.source_vertex == sent._u, "inner")
+        edges.join(sent, ["source_vertex", "part"])
         .groupBy(F.col("target_vertex").alias("_v"))
         .agg(F.min("_c").alias("_m"))
     )

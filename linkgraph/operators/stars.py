@@ -10,14 +10,24 @@ a path of 10,000 vertices with random IDs takes 12.
 A vertex's minimum is aggregated before it is shuffled, and joined back as a
 side with one row for each vertex, so adaptive execution can split the edges of
 a hub over many tasks.
+
+Every vertex's label is the smallest it is linked to.  The whole state of a run is its edge
+list, so a stored edge list is a snapshot of the labels, and a stopped run goes on from it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import re
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.sources.io import read_parquet, remove_own_path, write_table
+from linkgraph.sources.io import Workspace, is_complete, list_children, read_parquet, remove_own_path, write_table
+
+
+class ComponentsDidNotConverge(RuntimeError):
+    """A run needs more rounds than its cap allows; no labels are returned."""
 
 
 def _pass_to_larger(edges: DataFrame) -> DataFrame:
@@ -30,56 +40,126 @@ def _pass_to_larger(edges: DataFrame) -> DataFrame:
 
 
 def _pass_to_smaller(edges: DataFrame) -> DataFrame:
-    """Link every vertex and its smaller neighbours to the smallest of them."""
+    """Link every vertex and its smaller neighbours to the smallest of them, and that to itself."""
     smallest = edges.groupBy(F.col("high").alias("_v")).agg(F.min("low").alias("_m"))
     moved = (
         edges.join(smallest, edges.high == smallest._v)
         .where("low != _m")
         .select(F.col("low").alias("high"), F.col("_m").alias("low"))
     )
-    own = smallest.select(F.col("_v").alias("high"), F.col("_m").alias("low"))
+    own = smallest.select(F.explode(F.array("_v", "_m")).alias("high"), F.col("_m").alias("low"))
     return moved.unionByName(own).distinct()
 
 
-def star_components(
-    edges: DataFrame, work_dir: str, first: str = "page_a", second: str = "page_b"
-) -> tuple[DataFrame, int]:
-    """``(vertex, component_id)`` for every vertex of an edge list, and the rounds it took.
+_SNAPSHOT_NAME = re.compile(r"iteration_(\d+)\.(parquet|jsonl)")
+
+
+def latest_snapshot(spark: SparkSession, folder: str, fmt: str = "parquet") -> int | None:
+    """Round of the latest completely written snapshot in ``folder``."""
+    found = [(_SNAPSHOT_NAME.fullmatch(name), name) for name in list_children(spark, folder)]
+    rounds = [int(m[1]) for m, name in found if m and m[2] == fmt and is_complete(spark, f"{folder}/{name}")]
+    return max(rounds, default=None)
+
+
+@dataclass
+class Snapshots:
+    """Where a run keeps its labels: after every ``interval`` rounds and at the end, each round's under its own name.
+
+    Snapshots of a graph lie in a folder named for its edges, so those of other graphs
+    are never read.  With ``resume``, a run goes on from the latest complete one.
+    """
+
+    root: str
+    interval: int = 3
+    fmt: str = "parquet"
+    resume: bool = False
+
+    def __post_init__(self) -> None:
+        if self.interval < 1:
+            raise ValueError("the snapshot interval must be at least 1")
+
+
+@dataclass
+class StarRun:
+    """``labels`` has ``(vertex, component_id)``; ``rounds`` counts those of stopped runs that this one continued."""
+
+    labels: DataFrame
+    rounds: int
+    snapshot_folder: str | None = None
+    resumed_from: int | None = None
+    snapshots: list[int] = field(default_factory=list)
+
+
+def run_stars(
+    edges: DataFrame,
+    work_dir: str,
+    first: str = "page_a",
+    second: str = "page_b",
+    keep: Snapshots | None = None,
+    max_rounds: int | None = None,
+) -> StarRun:
+    """Label every vertex of an edge list with the smallest vertex of its component.
 
-    ``component_id`` is the smallest vertex of the component.  Edges may repeat,
-    point either way, join a vertex to itself or have a NULL end; the last kind
-    is dropped.  Every round's edge list is written under ``work_dir`` and read
-    back, so a lost executor recomputes one round; the list before it is then removed.
+    Edges may repeat, point either way, join a vertex to itself or have a NULL end; the last
+    kind is dropped.  Every round's edge list is written and read back, so a lost executor
+    recomputes one round.  Lists under ``work_dir`` are removed once the next one is written,
+    snapshots stay.  A run that is not finished after ``max_rounds`` raises
+    :class:`ComponentsDidNotConverge`.
     """
-    spark = edges.sparkSession
+    if max_rounds is not None and max_rounds < 1:
+        raise ValueError("max_rounds must be at least 1")
+    spark, work = edges.sparkSession, work_dir.rstrip("/")
     a, b = F.col(first), F.col(second)
-    start = f"{work_dir.rstrip('/')}/start.parquet"
-    write_table(
-        edges.where(a.isNotNull() & b.isNotNull())
-        .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-        .distinct(),
-        start,
-    )
-    start_edges = read_parquet(spark, start)
-    schema = start_edges.schema
-    alone = start_edges.where("high = low").select(F.col("low").alias("vertex"))
-    current, path, seen, rounds = start_edges.where("high != low"), None, None, 0
-    while True:
-        rounds += 1
-        state = Observation(f"stars_{rounds}")
-        rewritten = _pass_to_smaller(_pass_to_larger(current)).observe(
-            state, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("high", "low")).alias("h")
-        )
-        written = f"{work_dir.rstrip('/')}/stars_{rounds}.parquet"
-        write_table(rewritten, written)
-        if path is not None:
-            remove_own_path(spark, path)
-        path, now = written, (state.get["n"], state.get["h"])
-        current = read_parquet(spark, path, schema)
-        if now == seen or not now[0]:
-            break
-        seen = now
-    members = current.select(F.col("high").alias("vertex"), F.col("low").alias("component_id"))
-    roots = current.select("low").unionByName(alone.select(F.col("vertex").alias("low"))).distinct()
-    roots = roots.join(members.select("vertex"), roots.low == members.vertex, "left_anti")
-    return members.unionByName(roots.select(F.col("low").alias("vertex"), F.col("low").alias("component_id"))), rounds
+
+    def stored(df: DataFrame, path: str, fmt: str = "parquet") -> tuple:
+        """Write ``df`` and return its number of rows and a hash of them."""
+        state = Observation()
+        row = F.xxhash64("pageid", "component_id")
+        write_table(df.observe(state, F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("h")), path, fmt)
+        return state.get["n"], state.get["h"]
+
+    start = f"{work}/start.parquet"
+    ends = edges.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("pageid"), F.least(a, b).alias("component_id"))
+    seen = stored(ends.distinct(), start)
+    given = read_parquet(spark, start, ends.schema)
+    run, current, scratch = StarRun(given, 0), given, None
+    if keep:
+        run.snapshot_folder = f"{keep.root.rstrip('/')}/input_{seen[0]}-{(seen[1] or 0) & (1 << 64) - 1:016x}"
+        named = Workspace(spark, run.snapshot_folder, keep.fmt)
+        if keep.resume:
+            run.resumed_from = latest_snapshot(spark, run.snapshot_folder, keep.fmt)
+        if run.resumed_from is not None:
+            run.rounds = run.resumed_from
+            current = named.read(f"iteration_{run.rounds}", ends.schema)
+    done = False
+    while not done:
+        if max_rounds is not None and run.rounds >= max_rounds:
+            raise ComponentsDidNotConverge(f"labels may still change after {run.rounds} rounds")
+        run.rounds += 1
+        links = current.where("pageid != component_id").toDF("high", "low")
+        rewritten = _pass_to_smaller(_pass_to_larger(links)).toDF("pageid", "component_id")
+        name, before = f"iteration_{run.rounds}", scratch
+        if keep and run.rounds % keep.interval == 0:
+            now, scratch = stored(rewritten, named.path(name), keep.fmt), None
+            run.snapshots.append(run.rounds)
+            current = named.read(name, ends.schema)
+        else:
+            scratch = f"{work}/{name}.parquet"
+            now = stored(rewritten, scratch)
+            current = read_parquet(spark, scratch, ends.schema)
+        if before:
+            remove_own_path(spark, before)
+        done, seen = now == seen or not now[0], now
+    if keep and run.rounds not in run.snapshots:
+        current = named.materialize(current, name)
+        run.snapshots.append(run.rounds)
+    # Vertices that are only joined to themselves take no part in the rounds.
+    alone = given.where("pageid = component_id").join(current.select("pageid"), "pageid", "left_anti")
+    run.labels = current.unionByName(alone).withColumnRenamed("pageid", "vertex")
+    return run
+
+
+def star_components(edges: DataFrame, work_dir: str, first: str = "page_a", second: str = "page_b") -> tuple[DataFrame, int]:
+    """``(vertex, component_id)`` for every vertex of an edge list, and the rounds it took; see :func:`run_stars`."""
+    run = run_stars(edges, work_dir, first, second)
+    return run.labels, run.rounds

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators import components as cc
 from linkgraph.operators import links, pairs, reports
-from linkgraph.operators.stars import star_components
+from linkgraph.operators.stars import Snapshots, run_stars, star_components
 from linkgraph.plans import pipeline
 from linkgraph.plans.context import dump_tables, run_folder, table
 from linkgraph.sources.io import Workspace
@@ -192,24 +192,6 @@ def label_changes(spark: SparkSession, root: str) -> DataFrame:
 # --- components --------------------------------------------------------------------------
 
 
-def components_run(
-    spark: SparkSession,
-    root: str,
-    checkpoint_interval: int = 3,
-    max_iterations: int | None = None,
-    label: str = "components",
-) -> cc.ComponentsRun:
-    """Run the component loop on the mutual pairs of the tables under ``root``."""
-    work = run_folder(spark, label)
-    return cc.connected_components(
-        mutual_links(spark, root), work, checkpoint_interval=checkpoint_interval, max_iterations=max_iterations
-    )
-
-
-def _labels(run: cc.ComponentsRun) -> DataFrame:
-    return run.labels.select("pageid", "component_id")
-
-
 def connected_components(spark: SparkSession, root: str) -> DataFrame:
     """Smallest page ID of its component for every vertex of the pair graph."""
     return _star_labels(mutual_links(spark, root), run_folder(spark, "components"))
@@ -222,25 +204,29 @@ def _star_labels(pair_df: DataFrame, work: str) -> DataFrame:
 
 def components_checkpointed(spark: SparkSession, root: str, checkpoint_interval: int = 3) -> DataFrame:
     """Components with labels stored every ``checkpoint_interval`` rounds and at convergence."""
-    return _labels(components_run(spark, root, checkpoint_interval=checkpoint_interval))
+    work = run_folder(spark, "checkpointed")
+    run = run_stars(mutual_links(spark, root), work, keep=Snapshots(f"{work}/snapshots", checkpoint_interval))
+    return run.labels.withColumnRenamed("vertex", "pageid")
+
+
+def propagation(spark: SparkSession, root: str, max_iterations: int | None = None) -> cc.PropagationRun:
+    """Label propagation to its end on the mutual pairs of the tables under ``root``."""
+    return cc.propagate_to_end(mutual_links(spark, root), run_folder(spark, "propagation"), max_iterations)
 
 
 def components_bounded_rounds(spark: SparkSession, root: str, max_iterations: int = 50) -> DataFrame:
     """Components, failing rather than returning partial labels past ``max_iterations`` rounds."""
-    return _labels(components_run(spark, root, max_iterations=max_iterations))
+    return propagation(spark, root, max_iterations).labels.select("pageid", "component_id")
 
 
 def convergence_trace(spark: SparkSession, root: str) -> DataFrame:
     """Labels changed per propagation round, up to the first round that changes none."""
-    run = components_run(spark, root, label="trace")
-    rows = [(int(k), int(n)) for k, n in run.trace]
-    return spark.createDataFrame(rows, "iteration int, changes bigint")
+    return spark.createDataFrame(propagation(spark, root).trace, "iteration int, changes bigint")
 
 
 def label_settle_round(spark: SparkSession, root: str) -> DataFrame:
     """Per vertex, the round its label becomes final: hops to the component's smallest page."""
-    run = components_run(spark, root, label="settle")
-    return run.labels.select("pageid", "component_id", F.col("settle_round").alias("hops"))
+    return propagation(spark, root).labels.withColumnRenamed("settle_round", "hops")
 
 
 def component_sizes(spark: SparkSession, root: str) -> DataFrame:

@@ -19,8 +19,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.operators.components import ComponentsRun, connected_components
 from linkgraph.operators.reports import component_sizes, input_check, largest_components
+from linkgraph.operators.stars import Snapshots, StarRun, run_stars
 from linkgraph.plans import pipeline
 from linkgraph.schemas import GRAPH_INPUTS, PAIRS
 from linkgraph.sources.io import Workspace, load_tables
@@ -32,7 +32,7 @@ class LinkGraphJobResult:
     pairs: DataFrame
     components: DataFrame
     largest: DataFrame
-    run: ComponentsRun
+    run: StarRun
     output: Workspace
 
 
@@ -44,13 +44,14 @@ def run_link_graph_job(
     input_fmt: str | None = None,
     checkpoint_interval: int = 3,
     top_k: int = 20,
-    max_iterations: int | None = None,
+    resume: bool = False,
 ) -> LinkGraphJobResult:
     """Whole job from the four dump tables to stored pairs, components and report.
 
     Outputs under ``output_root`` (in ``fmt``): ``input_check``,
     ``mutual_links`` (page_a, page_b), ``components`` (pageid, component_id),
-    ``largest_components``, and label snapshots under ``snapshots``.  An empty
+    ``largest_components``, and label snapshots under ``snapshots``.  With ``resume``, labelling
+    goes on from the latest snapshot that a stopped job with the same pairs left there.  An empty
     redirect table means no rewriting; any other empty input gives empty
     outputs, never a failure.
     """
@@ -58,15 +59,8 @@ def run_link_graph_job(
     out = Workspace(spark, output_root, fmt)
     checked = out.materialize(input_check(tables), "input_check")
     pairs = out.materialize(pipeline.mutual_links(pipeline.DumpTables.from_dict(tables)), "mutual_links")
-    run = connected_components(
-        pairs,
-        work_dir=f"{out.root}/work",
-        checkpoint_interval=checkpoint_interval,
-        snapshot_dir=f"{out.root}/snapshots",
-        max_iterations=max_iterations,
-        fmt=fmt,
-    )
-    components = out.materialize(run.labels.select("pageid", "component_id"), "components")
+    run = run_stars(pairs, f"{out.root}/work", keep=Snapshots(f"{out.root}/snapshots", checkpoint_interval, fmt, resume))
+    components = out.materialize(run.labels.withColumnRenamed("vertex", "pageid"), "components")
     largest = out.materialize(largest_components(component_sizes(components), top_k), "largest_components")
     return LinkGraphJobResult(checked, pairs, components, largest, run, out)
 
@@ -102,12 +96,5 @@ def run_components_job(
     """
     pairs = spark.read.schema(PAIRS).parquet(pairs_path)
     out = Workspace(spark, output_root, fmt)
-    run = connected_components(
-        pairs,
-        work_dir=f"{out.root}/work",
-        checkpoint_interval=checkpoint_interval,
-        snapshot_dir=f"{out.root}/snapshots",
-        resume=resume,
-        fmt=fmt,
-    )
-    return out.materialize(run.labels.select("pageid", "component_id"), "components")
+    run = run_stars(pairs, f"{out.root}/work", keep=Snapshots(f"{out.root}/snapshots", checkpoint_interval, fmt, resume))
+    return out.materialize(run.labels.withColumnRenamed("vertex", "pageid"), "components")

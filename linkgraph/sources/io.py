@@ -133,7 +133,7 @@ def load_tables(
 
 
 class BucketedStore:
-    """Tables written bucketed by one column, so joins on it need no shuffle of the stored side.
+    """Tables written in buckets by some columns, so joins on them need no shuffle of the stored side.
 
     Each table is written to a path the caller chooses and registered in the
     session catalog under a unique name; reading it by name gives Spark its
@@ -150,14 +150,14 @@ class BucketedStore:
         self._prefix = f"linkgraph_{uuid.uuid4().hex[:12]}"
         self._names: list[str] = []
 
-    def write(self, df: DataFrame, path: str, column: str, fmt: str = "parquet") -> DataFrame:
+    def write(self, df: DataFrame, path: str, *columns: str) -> DataFrame:
         name = f"{self._prefix}_{len(self._names)}"
         # Rows go to their bucket's task first, so each bucket is one file.
         (
-            df.repartition(self.buckets, column)
+            df.repartition(self.buckets, *columns)
             .write.mode("overwrite")
-            .format("json" if fmt == "jsonl" else "parquet")
-            .bucketBy(self.buckets, column)
+            .format("parquet")
+            .bucketBy(self.buckets, *columns)
             .option("path", path)
             .saveAsTable(name)
         )

@@ -4,6 +4,7 @@ import pytest
 
 from linkgraph.operators import components as cc
 from linkgraph.operators import links, pairs
+from linkgraph.operators.stars import Snapshots
 from linkgraph.plans import pipeline
 from linkgraph.schemas import LINKTARGET, PAGE, PAGELINKS, REDIRECT
 
@@ -81,7 +82,7 @@ def test_mutual_links_with_chains(spark):
 
 
 def test_components_and_trace(spark, scratch):
-    run = cc.connected_components(pipeline.mutual_links(edge_case_wiki(spark)), scratch)
+    run = cc.propagate_to_end(pipeline.mutual_links(edge_case_wiki(spark)), scratch)
     assert rows(run.labels, "pageid", "component_id") == [
         (1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (7, 4), (10, 5)
     ]
@@ -99,7 +100,7 @@ def test_only_links_both_ways_make_a_pair(spark, scratch):
     redirect = spark.createDataFrame([(40, 0, "Yew", None)], REDIRECT)
     mutual = pipeline.mutual_links(pipeline.DumpTables(page, pagelinks, redirect, linktarget))
     assert rows(mutual) == [(31, 32), (31, 33), (31, 34)]
-    run = cc.connected_components(mutual, scratch)
+    run = cc.propagate_to_end(mutual, scratch)
     assert rows(run.labels, "pageid", "component_id") == [(31, 31), (32, 31), (33, 31), (34, 31)]
 
 
@@ -108,18 +109,18 @@ def pair_frame(spark, edges):
 
 
 def test_path_trace(spark, scratch):
-    run = cc.connected_components(pair_frame(spark, [(i, i + 1) for i in range(1, 8)]), scratch)
+    run = cc.propagate_to_end(pair_frame(spark, [(i, i + 1) for i in range(1, 8)]), scratch)
     assert [c for _, c in run.trace] == [7, 6, 5, 4, 3, 2, 1, 0]
     assert rows(run.labels, "pageid", "settle_round") == [(i, i - 1) for i in range(1, 9)]
 
 
 def test_star_trace(spark, scratch):
-    run = cc.connected_components(pair_frame(spark, [(100, i) for i in range(1, 6)]), scratch)
+    run = cc.propagate_to_end(pair_frame(spark, [(100, i) for i in range(1, 6)]), scratch)
     assert [c for _, c in run.trace] == [1, 4, 0]
 
 
 def test_empty_pairs(spark, scratch):
-    run = cc.connected_components(pair_frame(spark, []), scratch)
+    run = cc.propagate_to_end(pair_frame(spark, []), scratch)
     assert run.labels.count() == 0
     assert run.trace == [(1, 0)]
 
@@ -127,7 +128,7 @@ def test_empty_pairs(spark, scratch):
 def test_ids_above_two_to_the_31(spark, scratch):
     big = 2**31
     p = pair_frame(spark, [(big + 5, big + 9), (big + 9, big + 1), (None, big + 2)])
-    run = cc.connected_components(p, scratch)
+    run = cc.propagate_to_end(p, scratch)
     assert rows(run.labels, "pageid", "component_id") == [(big + 1, big + 1), (big + 5, big + 1), (big + 9, big + 1)]
 
 
@@ -139,9 +140,9 @@ def test_null_ends_repeats_and_orientation(spark):
 
 def test_bounded_rounds_fails_rather_than_returning_partial_labels(spark, scratch):
     with pytest.raises(cc.ComponentsDidNotConverge):
-        cc.connected_components(pair_frame(spark, [(i, i + 1) for i in range(1, 8)]), scratch, max_iterations=5)
+        cc.propagate_to_end(pair_frame(spark, [(i, i + 1) for i in range(1, 8)]), scratch, max_iterations=5)
 
 
-def test_interval_below_one_is_rejected(spark, scratch):
+def test_interval_below_one_is_rejected(scratch):
     with pytest.raises(ValueError):
-        cc.connected_components(pair_frame(spark, [(1, 2)]), scratch, checkpoint_interval=0)
+        Snapshots(scratch, interval=0)

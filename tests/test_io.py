@@ -94,7 +94,8 @@ def test_materialized_stage_keeps_its_rows(spark, data_dir, scratch):
     src.write(Workspace(spark, f"{data_dir}/sf0.001").read("redirect"), "redirect")
     stage = Workspace(spark, scratch + "/stage").materialize(src.read("redirect"), "stage")
     before = multiset(stage)
-    src.write(src.read("redirect").limit(0), "redirect2")
+    src.write(spark.createDataFrame([], REDIRECT), "redirect")
+    assert src.read("redirect").count() == 0
     assert multiset(stage) == before
 
 
@@ -128,7 +129,7 @@ def test_jsonl_job_equals_parquet_job(spark, data_dir, scratch):
     via_json = run_link_graph_job(spark, f"{scratch}/json-in", f"{scratch}/json-out", fmt="jsonl")
     via_parquet = run_link_graph_job(spark, f"{data_dir}/sf0.001", f"{scratch}/pq-out")
     assert multiset(via_json.components) == multiset(via_parquet.components)
-    snaps = os.listdir(via_json.run.snapshot_root)
+    snaps = os.listdir(via_json.run.snapshot_folder)
     assert any(name.endswith(".jsonl") for name in snaps)
     assert dict(via_json.components.dtypes) == {"pageid": "bigint", "component_id": "bigint"}
 

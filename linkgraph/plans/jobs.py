@@ -8,6 +8,7 @@
   links across all namespaces, keyed by link-target ID, in both orientations.
 * :func:`run_components_job` is the second job: components of a stored pair
   table.
+* :func:`run_dump_import` loads SQL dump files into typed tables.
 
 Every job takes its input and output locations as arguments and returns the
 stored results, read back from the files it wrote.
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkgraph.operators.reports import component_sizes, input_check, largest_components
 from linkgraph.operators.stars import Snapshots, StarRun, run_stars
 from linkgraph.plans import pipeline
-from linkgraph.schemas import GRAPH_INPUTS, PAIRS
+from linkgraph.schemas import DUMP_TABLES, GRAPH_INPUTS, PAIRS
 from linkgraph.sources.io import Workspace, load_tables
+from linkgraph.sources.sql_dump import read_sql_dump
 
 
 @dataclass
@@ -98,3 +100,14 @@ def run_components_job(
     out = Workspace(spark, output_root, fmt)
     run = run_stars(pairs, f"{out.root}/work", keep=Snapshots(f"{out.root}/snapshots", checkpoint_interval, fmt, resume))
     return out.materialize(run.labels.withColumnRenamed("vertex", "pageid"), "components")
+
+
+def run_dump_import(spark: SparkSession, dumps: dict[str, str], output_root: str, fmt: str = "parquet") -> Workspace:
+    """Store the tables of SQL dump files under ``output_root`` with their declared schemas.
+
+    ``dumps`` maps a dump table's name to its file or folder.
+    """
+    out = Workspace(spark, output_root, fmt)
+    for name, path in dumps.items():
+        out.write(read_sql_dump(spark, path, name, DUMP_TABLES[name]), name)
+    return out

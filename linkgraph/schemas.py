@@ -69,15 +69,6 @@ PAIRS = _schema(("page_a", LongType()), ("page_b", LongType()))
 
 LABELS = _schema(("pageid", LongType()), ("component_id", LongType()))
 
-# Labels as stored between propagation rounds: the label, the round in which
-# it last changed, and whether it changed in the round that wrote it.
-ROUND_LABELS = _schema(
-    ("pageid", LongType()),
-    ("component_id", LongType()),
-    ("settle_round", IntegerType()),
-    ("changed", BooleanType()),
-)
-
 DUMP_TABLES: dict[str, StructType] = {
     "page": PAGE,
     "linktarget": LINKTARGET,

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from linkgraph.schemas import DUMP_TABLES
@@ -170,6 +170,28 @@ class BucketedStore:
         self._names.clear()
 
 
+class LoopTable:
+    """A table that a loop rewrites: each version is written and read back, and the one before it is removed.
+
+    A lost executor so costs a round at most, whatever came before.
+    """
+
+    def __init__(self, folder: str) -> None:
+        self.folder, self.versions = folder.rstrip("/"), 0
+
+    def write(self, df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+        """Store the next version; ``figures`` are aggregates over its rows, taken while it is written."""
+        found = Observation()
+        if figures:
+            df = df.observe(found, *[value.alias(name) for name, value in figures.items()])
+        self.versions += 1
+        write_table(df, f"{self.folder}/version_{self.versions}.parquet")
+        if self.versions > 1:
+            remove_own_path(df.sparkSession, f"{self.folder}/version_{self.versions - 1}.parquet")
+        stored = read_parquet(df.sparkSession, f"{self.folder}/version_{self.versions}.parquet", df.schema)
+        return stored, found.get if figures else {}
+
+
 # --- locations -------------------------------------------------------------
 
 

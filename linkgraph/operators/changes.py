@@ -38,10 +38,14 @@ def invalid_changes(changes: DataFrame) -> DataFrame:
     return changes.where(~is_valid_change())
 
 
+#: Which of two copies of a change came first; the later columns settle ties, so row order never does.
+ARRIVAL = ["ingest_time", "event_time", "pl_from", "pl_target_id", "pl_from_namespace", "action"]
+
+
 def first_copies(changes: DataFrame) -> DataFrame:
-    """One row per ``change_id``: the copy with the smallest ``ingest_time``."""
+    """One row per ``change_id``: the copy with the smallest ``ingest_time``, ties by ``ARRIVAL``."""
     cols = changes.columns
-    best = changes.groupBy("change_id").agg(F.min_by(F.struct(*cols), F.col("ingest_time")).alias("_r"))
+    best = changes.groupBy("change_id").agg(F.min_by(F.struct(*cols), F.struct(*ARRIVAL)).alias("_r"))
     return best.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -158,6 +162,21 @@ def link_history(pagelinks: DataFrame, changes: DataFrame) -> DataFrame:
 
 # --- link state per day as bit masks --------------------------------------------------------
 
+#: Days that one mask covers.
+SPAN_DAYS = 60
+
+
+def spans_with_changes(changes: DataFrame) -> list[tuple[dt.date, int]]:
+    """``(first day, days)`` of spans of at most ``SPAN_DAYS`` days that together hold all changes."""
+    days = [r["day"] for r in changes.select(utc_day("event_time").alias("day")).distinct().orderBy("day").collect()]
+    spans: list[tuple[dt.date, int]] = []
+    for day in days:
+        if not spans or (day - spans[-1][0]).days >= SPAN_DAYS:
+            spans.append((day, 1))
+        else:
+            spans[-1] = (spans[-1][0], (day - spans[-1][0]).days + 1)
+    return spans
+
 
 def _midnight_micros(day: dt.date) -> int:
     epoch = dt.date(1970, 1, 1)

@@ -15,10 +15,6 @@ from linkgraph.plans import pipeline
 from linkgraph.plans.context import dump_tables, run_folder, table
 from linkgraph.sources.io import Workspace
 
-# The change log covers the UTC days 2026-11-01 to 2026-11-30.
-LOG_FIRST_DAY = dt.date(2026, 11, 1)
-LOG_DAYS = 30
-
 # The instant of the link-state snapshot query.
 ASOF_INSTANT = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
 
@@ -71,12 +67,14 @@ def late_changes(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, run_folder(spark, "late")).materialize(late, "late_changes")
 
 
-def new_mutual_pairs_daily(
-    spark: SparkSession, root: str, first_day: dt.date = LOG_FIRST_DAY, n_days: int = LOG_DAYS
-) -> DataFrame:
+def new_mutual_pairs_daily(spark: SparkSession, root: str) -> DataFrame:
     """Mutual pairs that first hold at the end of each day of the change log."""
     valid = changes.valid_changes(table(spark, root, "link_changes"))
-    return changes.new_pairs_by_day(_daily_edges(spark, root, valid, first_day, n_days), first_day, n_days)
+    found = spark.createDataFrame([], "day date, page_a long, page_b long")
+    for first_day, n_days in changes.spans_with_changes(valid):
+        edges = _daily_edges(spark, root, valid, first_day, n_days)
+        found = found.unionByName(changes.new_pairs_by_day(edges, first_day, n_days))
+    return found
 
 
 def _daily_edges(spark: SparkSession, root: str, valid: DataFrame, first_day: dt.date, n_days: int) -> DataFrame:
@@ -87,14 +85,14 @@ def _daily_edges(spark: SparkSession, root: str, valid: DataFrame, first_day: dt
     return pipeline.graph_edges(daily, carry=("mask",))
 
 
-def component_growth_daily(
-    spark: SparkSession, root: str, first_day: dt.date = LOG_FIRST_DAY, n_days: int = LOG_DAYS
-) -> DataFrame:
+def component_growth_daily(spark: SparkSession, root: str) -> DataFrame:
     """Pages in the largest component of mutual links at the end of each day with changes."""
     valid = changes.valid_changes(table(spark, root, "link_changes"))
-    pairs = changes.pair_presence(_daily_edges(spark, root, valid, first_day, n_days))
-    largest = components.largest_component_by_day(pairs, n_days, run_folder(spark, "growth"))
-    sizes = largest.select(F.date_add(F.lit(first_day), F.col("day_index")).alias("day"), "n_pages")
+    sizes = spark.createDataFrame([], "day date, n_pages long")
+    for first_day, n_days in changes.spans_with_changes(valid):
+        pairs = changes.pair_presence(_daily_edges(spark, root, valid, first_day, n_days))
+        largest = components.largest_component_by_day(pairs, n_days, run_folder(spark, "growth"))
+        sizes = sizes.unionByName(largest.select(F.date_add(F.lit(first_day), F.col("day_index")).alias("day"), "n_pages"))
     days = valid.select(utc_day("event_time").alias("day")).distinct()
     return days.join(sizes, "day", "left").select("day", F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"))
 

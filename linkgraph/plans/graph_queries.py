@@ -9,7 +9,6 @@ checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkgraph.operators import components as cc
 from linkgraph.operators import links, pairs, reports

@@ -2,7 +2,8 @@ WITH
 valid AS (
   SELECT * FROM link_changes
   WHERE action IN ('insert', 'delete') AND pl_from IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY ingest_time) = 1),
+  QUALIFY row_number() OVER (PARTITION BY change_id
+      ORDER BY ingest_time, event_time, pl_from, pl_target_id, pl_from_namespace, action) = 1),
 states AS (
   SELECT pl_from, pl_target_id, event_time AS since, arg_max(action = 'insert', change_id) AS present
   FROM valid GROUP BY ALL

@@ -2,15 +2,15 @@
 
 All three jobs read the log as a file stream with a declared schema, keep
 their progress in a checkpoint folder, and write only through sinks that
-survive a restart without loss or repeats:
-
-* :func:`run_change_ingest` appends valid, de-duplicated changes to a table
-  and invalid rows to a quarantine table.  Each micro-batch is written to its
-  own ``batch_id=N`` folder with overwrite, so a batch re-run after a failure
-  replaces its own output.
-* :func:`run_hourly_activity` counts on-time changes per event hour and
-  action.  Each micro-batch writes the new counts of the windows it touches,
-  so a row that arrives late or out of order corrects what was written before.
+survive a restart without loss or repeats: each micro-batch writes its own
+``batch_id=N`` folders, and a batch that is run again replaces them.
+
+Rows may come in any order, and copies of a change may differ.  So every job keeps the
+copies that were the first of their change when they were read, and what it derives from a
+change is corrected when an earlier copy turns up (:func:`store_first_copies`).
+
+* :func:`run_change_ingest` stores valid, de-duplicated changes and invalid rows.
+* :func:`run_hourly_activity` counts on-time changes per event hour and action.
 * :func:`run_streaming_mutual_links` keeps the mutual pairs of the merged link
   state current: each micro-batch rechecks only the pairs its changes touch.
 
@@ -20,12 +20,14 @@ stop, and a later run continues from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from linkgraph.functions.columns import is_valid_change
+from linkgraph.functions.columns import MICROS_PER_HOUR, is_valid_change, utc_hour_start
 from linkgraph.operators import changes
 from linkgraph.plans import pipeline
 from linkgraph.plans.context import dump_tables, run_folder
@@ -33,6 +35,9 @@ from linkgraph.schemas import LINK_CHANGES, PAIRS
 from linkgraph.sources.io import path_exists, read_parquet
 
 
+COLUMNS = LINK_CHANGES.fieldNames()
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts: a folder, or a glob naming exactly one file."""
     jvm = spark.sparkContext._jvm
@@ -55,11 +60,53 @@ def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(stream_path(spark, path))
 
 
-def _batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Rows of all ``batch_id=N`` folders under ``folder``, without the batch column."""
+# --- the first copy of every change ------------------------------------------------------------------
+
+
+def stored_copies(spark: SparkSession, folder: str, last_batch: int | None = None) -> DataFrame:
+    """Copies stored by the batches up to ``last_batch``, or by all; later ones replace others of their change."""
     if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+        return spark.createDataFrame([], LINK_CHANGES)
+    rows = spark.read.schema(StructType([*LINK_CHANGES.fields, StructField("batch_id", LongType())])).parquet(folder)
+    if last_batch is not None:
+        rows = rows.where(F.col("batch_id") <= last_batch)
+    return rows.select(*COLUMNS)
+
+
+def store_first_copies(batch: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Store the batch's valid changes under ``folder``, except copies of a change that was stored from an earlier copy.
+
+    Returns the stored rows and the ones from earlier batches that they replace.
+    """
+    spark = batch.sparkSession
+    new = changes.first_copies(batch.where(is_valid_change()).select(*COLUMNS))
+    known = stored_copies(spark, folder, batch_id - 1).join(new.select("change_id"), "change_id", "left_semi")
+    known = changes.first_copies(known).select("change_id", F.struct(*changes.ARRIVAL).alias("_known"))
+    first = F.col("_known").isNull() | (F.struct(*changes.ARRIVAL) < F.col("_known"))
+    path = f"{folder}/batch_id={batch_id}"
+    new.join(known, "change_id", "left").where(first).select(*COLUMNS).write.mode("overwrite").parquet(path)
+    fresh = read_parquet(spark, path, new.schema)
+    earlier = stored_copies(spark, folder, batch_id - 1).join(fresh.select("change_id"), "change_id", "left_semi")
+    return fresh, changes.first_copies(earlier)
+
+
+def changes_with(copies: DataFrame, keys: DataFrame) -> DataFrame:
+    """The changes whose first copy among ``copies`` agrees with a row of distinct ``keys``."""
+    names = keys.columns
+    ids = copies.join(keys, names, "left_semi").select("change_id").distinct()
+    return changes.first_copies(copies.join(ids, "change_id", "left_semi")).join(keys, names, "left_semi")
+
+
+def run_batches(
+    spark: SparkSession,
+    source_path: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None,
+    handle: Callable[[DataFrame, int], None],
+) -> None:
+    """Pass what the log holds beyond the checkpoint to ``handle``, batch by batch."""
+    stream = read_change_stream(spark, source_path, max_files_per_trigger).writeStream.foreachBatch(handle)
+    stream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
 
 
 # --- ingest ---------------------------------------------------------------------------------------
@@ -78,47 +125,19 @@ def run_change_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> IngestResult:
-    """Append valid first copies of changes to ``<output_root>/changes``.
+    """Store valid changes under ``<output_root>/changes`` and invalid rows, unchanged, under ``quarantine``.
 
-    Invalid rows go unchanged to ``<output_root>/quarantine``.  A change seen
-    in an earlier batch is dropped; within a batch the earliest-arriving copy
-    is kept.
+    Of a change's copies the one that arrived first counts, also if it is read later.
     """
     out = output_root.rstrip("/")
     changes_dir, quarantine_dir = f"{out}/changes", f"{out}/quarantine"
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.where(~is_valid_change()).write.mode("overwrite").parquet(
-                f"{quarantine_dir}/batch_id={batch_id}"
-            )
-            fresh = changes.first_copies(batch.where(is_valid_change()))
-            if path_exists(spark, changes_dir):
-                seen = (
-                    spark.read.parquet(changes_dir)
-                    .where(F.col("batch_id") < batch_id)
-                    .select("change_id")
-                )
-                # The batch's own IDs filter the history before anything is joined the other way.
-                known = seen.join(fresh.select("change_id"), "change_id", "left_semi")
-                fresh = fresh.join(known, "change_id", "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    query = (
-        read_change_stream(spark, source_path, max_files_per_trigger)
-        .writeStream.foreachBatch(ingest_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return IngestResult(
-        _batches(spark, changes_dir, LINK_CHANGES).select(*LINK_CHANGES.fieldNames()),
-        _batches(spark, quarantine_dir, LINK_CHANGES).select(*LINK_CHANGES.fieldNames()),
-    )
+        batch.where(~is_valid_change()).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        store_first_copies(batch, changes_dir, batch_id)
+
+    run_batches(spark, source_path, checkpoint_dir, max_files_per_trigger, ingest_batch)
+    return IngestResult(changes.first_copies(stored_copies(spark, changes_dir)), stored_copies(spark, quarantine_dir))
 
 
 def link_changes_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -140,43 +159,47 @@ def run_hourly_activity(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Count on-time changes per hour and action, correcting windows that later rows change.
+    """Count on-time changes per hour and action.
 
-    Of a change delivered several times the copy that arrived first counts,
-    whichever is read first.  Each micro-batch stores its valid rows under
-    ``<output_root>/seen`` and the new counts of all windows that its changes
-    touch, now or by an earlier copy, under ``<output_root>/windows``.  A batch
-    that is run again overwrites its own folders.
+    A window is written under ``<output_root>/windows`` once the log has reached the time after which
+    its changes are late, and again if a row read later changes it.  The result adds the
+    windows that are still open, counted from the stored changes.
     """
     out = output_root.rstrip("/")
-    seen_dir, windows_dir = f"{out}/seen", f"{out}/windows"
+    copies_dir, windows_dir, reached_dir = f"{out}/changes", f"{out}/windows", f"{out}/reached"
+    hour = utc_hour_start("event_time").alias("window_start")
+    closing = F.timestamp_micros(F.unix_micros("window_start") + changes.ON_TIME_HOURS * MICROS_PER_HOUR)
+
+    def reached(last_batch: int | None = None) -> Column:
+        """The latest arrival that was read so far."""
+        if not path_exists(spark, reached_dir):
+            return F.lit(None).cast("timestamp")
+        rows = spark.read.schema("ingest_time timestamp, batch_id long").parquet(reached_dir)
+        rows = rows if last_batch is None else rows.where(F.col("batch_id") <= last_batch)
+        return F.lit(rows.agg(F.max("ingest_time")).first()[0]).cast("timestamp")
+
+    def counted(windows: DataFrame) -> DataFrame:
+        copies = stored_copies(spark, copies_dir).withColumn("window_start", hour)
+        counts = changes.hourly_link_activity(changes_with(copies, windows))
+        every = windows.select("window_start", F.explode(F.array(F.lit("insert"), F.lit("delete"))).alias("action"))
+        return every.join(counts, ["window_start", "action"], "left").fillna(0, "n_changes")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.where(is_valid_change()).write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
-        seen = spark.read.parquet(seen_dir).where(F.col("batch_id") <= batch_id)
-        hour = F.date_trunc("hour", "event_time")
-        mine = seen.where(F.col("batch_id") == batch_id).select("change_id").distinct()
-        touched = seen.join(mine, "change_id", "left_semi").select(hour.alias("window_start")).distinct()
-        inside = seen.withColumn("window_start", hour).join(touched, "window_start", "left_semi").select("change_id").distinct()
-        first = changes.first_copies(seen.join(inside, "change_id", "left_semi").select(*LINK_CHANGES.fieldNames()))
-        counts = changes.hourly_link_activity(first).select("window_start", "action", F.col("n_changes").alias("_n"))
-        every = touched.select("window_start", F.explode(F.array(F.lit("insert"), F.lit("delete"))).alias("action"))
-        every.join(counts, ["window_start", "action"], "left").select(
-            "window_start", "action", F.coalesce("_n", F.lit(0)).cast("long").alias("n_changes")
-        ).write.mode("overwrite").parquet(f"{windows_dir}/batch_id={batch_id}")
-
-    query = (
-        read_change_stream(spark, source_path, max_files_per_trigger)
-        .writeStream.foreachBatch(count_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        fresh, replaced = store_first_copies(batch, copies_dir, batch_id)
+        before = reached(batch_id - 1)
+        batch.agg(F.max("ingest_time").alias("ingest_time")).write.mode("overwrite").parquet(f"{reached_dir}/batch_id={batch_id}")
+        touched = fresh.unionByName(replaced).select(hour)
+        waiting = stored_copies(spark, copies_dir).select(hour).where(F.coalesce(closing > before, F.lit(True)))
+        closed = touched.unionByName(waiting).distinct().where(closing <= reached(batch_id))
+        counted(closed).write.mode("overwrite").parquet(f"{windows_dir}/batch_id={batch_id}")
+
+    run_batches(spark, source_path, checkpoint_dir, max_files_per_trigger, count_batch)
     if not path_exists(spark, windows_dir):
         return spark.createDataFrame([], HOURLY_SCHEMA)
-    latest = spark.read.parquet(windows_dir).groupBy("window_start", "action").agg(F.max_by("n_changes", "batch_id").alias("n_changes"))
-    return latest.where("n_changes > 0")
+    written = spark.read.schema(f"{HOURLY_SCHEMA}, batch_id long").parquet(windows_dir)
+    latest = written.groupBy("window_start", "action").agg(F.max_by("n_changes", "batch_id").alias("n_changes"))
+    still_open = stored_copies(spark, copies_dir).select(hour).distinct().where(closing > reached())
+    return latest.unionByName(counted(still_open)).where("n_changes > 0")
 
 
 def hourly_link_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -188,14 +211,10 @@ def hourly_link_activity(spark: SparkSession, root: str) -> DataFrame:
 # --- mutual links kept current ------------------------------------------------------------------------------
 
 
-def _max_by_order(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The latest change per link among ``df`` rows (largest event time, then change id)."""
-    return df.groupBy(*keys).agg(
-        F.max_by(
-            F.struct("event_time", "change_id", "action", "pl_from_namespace"),
-            F.struct("event_time", "change_id"),
-        ).alias("_w")
-    ).select(*keys, "_w.*")
+def _latest_per_link(valid: DataFrame) -> DataFrame:
+    """``(pl_from, pl_target_id, present)`` after the latest change to each link."""
+    latest = F.max_by(F.col("action") == "insert", F.struct("event_time", "change_id"))
+    return valid.groupBy(*changes.LINK_KEY).agg(latest.alias("present"))
 
 
 def run_streaming_mutual_links(
@@ -211,21 +230,20 @@ def run_streaming_mutual_links(
     State under ``output_root``, each micro-batch writing only its own
     ``batch_id=N`` folders (overwritten when a batch is re-run):
 
-    * ``winners``: the latest valid change per link seen in that batch;
+    * ``changes``: the copies that came first of their changes so far;
     * ``edge_deltas``: per rewritten edge, the change in the number of
       present links that map to it;
     * ``pair_updates``: for every pair an edge delta touched, whether it is
       mutual after the batch.
 
     ``edge_base`` and ``pairs_base`` hold the state before the first change.
-    A batch reads the link winners of earlier batches only for its own links
-    and rechecks only the pairs its flipped links touch, so its work follows
-    the batch, not the whole link table.  Returns the current pairs: the base
+    A batch looks up the changes to its own links, and to links of copies that it replaces,
+    and rechecks only the pairs of links that these turn on or off.  Returns the current pairs: the base
     pairs with the latest update of every touched pair applied.
     """
     out = output_root.rstrip("/")
     key = ["pl_from", "pl_target_id"]
-    winners_dir, deltas_dir, updates_dir = f"{out}/winners", f"{out}/edge_deltas", f"{out}/pair_updates"
+    copies_dir, deltas_dir, updates_dir = f"{out}/changes", f"{out}/edge_deltas", f"{out}/pair_updates"
     edge_base_path, pairs_base_path = f"{out}/edge_base.parquet", f"{out}/pairs_base.parquet"
 
     def proper(edges: DataFrame) -> DataFrame:
@@ -245,27 +263,16 @@ def run_streaming_mutual_links(
     all_links = tables.pagelinks.where(F.col("pl_from").isNotNull()).select(*key)
 
     def update_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_winners = _max_by_order(changes.first_copies(batch.where(is_valid_change())), key)
-        batch_winners.write.mode("overwrite").parquet(f"{winners_dir}/batch_id={batch_id}")
-        mine = spark.read.parquet(f"{winners_dir}/batch_id={batch_id}")
-        if path_exists(spark, winners_dir) and batch_id > 0:
-            earlier = spark.read.parquet(winners_dir).where(F.col("batch_id") < batch_id).drop("batch_id")
-            earlier = _max_by_order(earlier.join(mine.select(*key), key, "left_semi"), key)
-        else:
-            earlier = mine.limit(0)
-        base_keys = all_links.join(mine.select(*key), key, "left_semi").distinct()
-        was = (
-            mine.select(*key)
-            .join(earlier.select(*key, F.col("action").alias("_prev")), key, "left")
-            .join(base_keys.withColumn("_base", F.lit(True)), key, "left")
-            .select(*key, F.coalesce(F.col("_prev") == "insert", F.col("_base"), F.lit(False)).alias("_was"))
-        )
-        latest = _max_by_order(mine.unionByName(earlier), key).select(
-            *key, (F.col("action") == "insert").alias("_now")
-        )
-        flipped = was.join(latest, key).where(F.col("_was") != F.col("_now")).select(
-            *key, F.when(F.col("_now"), 1).otherwise(-1).alias("delta")
-        )
+        fresh, replaced = store_first_copies(batch, copies_dir, batch_id)
+        touched_links = fresh.unionByName(replaced).select(*key).distinct()
+        states = [
+            _latest_per_link(changes_with(stored_copies(spark, copies_dir, last), touched_links)).withColumnRenamed("present", name)
+            for last, name in ((batch_id - 1, "_before"), (batch_id, "_after"))
+        ]
+        base_links = all_links.join(touched_links, key, "left_semi").distinct().withColumn("_base", F.lit(True))
+        known = touched_links.join(base_links, key, "left").join(states[0], key, "left").join(states[1], key, "left")
+        was, now = (F.coalesce(name, "_base", F.lit(False)) for name in ("_before", "_after"))
+        flipped = known.where(was != now).select(*key, F.when(now, 1).otherwise(-1).alias("delta"))
         flipped_tables = pipeline.DumpTables(tables.page, flipped, tables.redirect, tables.linktarget)
         deltas = (
             proper(pipeline.graph_edges(flipped_tables, carry=("delta",)))
@@ -309,14 +316,7 @@ def run_streaming_mutual_links(
         )
         status.write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}")
 
-    query = (
-        read_change_stream(spark, source_path, max_files_per_trigger)
-        .writeStream.foreachBatch(update_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(spark, source_path, checkpoint_dir, max_files_per_trigger, update_batch)
     return current_pairs(spark, output_root)
 
 

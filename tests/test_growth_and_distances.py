@@ -1,10 +1,14 @@
 """Daily component growth and click distances, on made-up graphs against plain recomputation."""
 
+import datetime as dt
 import random
 
 from linkgraph.operators.components import largest_component_by_day
 from linkgraph.operators.distances import click_distances
+from linkgraph.operators.quality import redirect_cycles
 from linkgraph.plans import change_queries
+from linkgraph.schemas import LINK_CHANGES, LINKTARGET, PAGE, PAGELINKS, REDIRECT
+from linkgraph.sources.io import Workspace
 
 
 def largest(pairs):
@@ -48,3 +52,29 @@ def test_click_distances(spark, scratch):
     table = spark.createDataFrame(sorted(links), "src long, dst long")
     assert {r.pageid: r.clicks for r in click_distances(table, 5, f"{scratch}/a").collect()} == expected
     assert [tuple(r) for r in click_distances(table, 99, f"{scratch}/b").collect()] == [(99, 0)]
+
+
+def test_growth_over_a_long_log_of_another_year(spark, scratch):
+    """Made-up changes on four days over more than a hundred; each adds or removes one pair's second link."""
+    ws = Workspace(spark, scratch)
+    ws.write(spark.createDataFrame([(i, f"P{i}", 0, None, None) for i in range(1, 5)], PAGE), "page")
+    ws.write(spark.createDataFrame([(i + 10, f"P{i}", 0) for i in range(1, 5)], LINKTARGET), "linktarget")
+    ws.write(spark.createDataFrame([], REDIRECT), "redirect")
+    ws.write(spark.createDataFrame([(1, 0, 12), (2, 0, 13), (3, 0, 14)], PAGELINKS), "pagelinks")
+    first = dt.datetime(2024, 12, 30, 12, tzinfo=dt.timezone.utc)
+    steps = [(0, 2, 11, "insert"), (70, 3, 12, "insert"), (70, 4, 13, "insert"), (119, 3, 12, "delete"), (120, 2, 11, "delete")]
+    times = [first + dt.timedelta(days=d) for d, *_ in steps]
+    log = [(k, a, 0, b, action, t, t) for k, ((_, a, b, action), t) in enumerate(zip(steps, times, strict=True))]
+    ws.write(spark.createDataFrame(log, LINK_CHANGES), "link_changes")
+    day = lambda n: first.date() + dt.timedelta(days=n)
+    got = {r.day: r.n_pages for r in change_queries.component_growth_daily(spark, scratch).collect()}
+    assert got == {day(0): 2, day(70): 4, day(119): 2, day(120): 2}
+    pairs = sorted(tuple(r) for r in change_queries.new_mutual_pairs_daily(spark, scratch).collect())
+    assert pairs == [(day(0), 1, 2), (day(70), 2, 3), (day(70), 3, 4)]
+
+
+def test_cycles_of_redirects_with_several_destinations(spark, scratch):
+    steps = [(1, 2), (1, 3), (3, 1), (2, 9), (4, 5), (5, 6), (6, 4), (7, 4), (8, 8), (10, 11), (11, 12), (12, 10), (11, 10), (12, None)]
+    table = spark.createDataFrame(steps, "rd_source long, rd_target long")
+    got = sorted(tuple(r) for r in redirect_cycles(table, scratch).collect())
+    assert got == [(1, 2), (3, 2), (4, 3), (5, 3), (6, 3), (8, 1), (10, 2), (11, 2), (12, 3)]

@@ -19,8 +19,8 @@ from array import array
 _LONG_SPACE = re.compile(r"\s\s(?:\s|$)")
 #: A text without any of these has no two white-space characters in a row.
 _SPACE_SIGNS = ["  ", "\n\n", " \n", "\n "] + [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
-#: Words whose IDs a worker keeps, about 150 MB at most; then it starts anew.
-WORDS_KEPT = 800_000
+#: Words whose IDs a worker keeps, about 75 MB at most; then it starts anew.
+WORDS_KEPT = 400_000
 _MARKS = string.punctuation
 #: The character that stands for each byte in the vocabulary: printable ones for
 #: themselves, the others in order from U+0100.

@@ -1,7 +1,8 @@
 """Prepare a corpus for training: from raw documents to packed token sequences.
 
 ``run(spark, root)`` reads ``documents`` under ``root`` and applies ``STAGES`` in
-order.  Each stage's result is written as Parquet under the checkpoint directory
+order.  The table needs ``doc_id``, ``text``, ``source``, ``lang`` and ``n_chars``; other columns
+are carried along.  Each stage's result is written as Parquet under the checkpoint directory
 and read again by the next, so a lost executor costs at most the stage it was in.
 """
 
@@ -38,8 +39,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace live-looking secrets in texts; all documents stay."""
-    owned = docs.withColumn("_repository", F.concat_ws("/", "source", "lang"))
-    clean = redact_secrets(owned, "source", "_repository").drop("_repository")
+    # A name that no column of the table has.
+    repository = "_" * (1 + max(map(len, docs.columns))) + "repository"
+    owned = docs.withColumn(repository, F.concat_ws("/", "source", "lang"))
+    clean = redact_secrets(owned, "source", repository).drop(repository)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

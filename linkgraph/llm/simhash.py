@@ -1,11 +1,10 @@
 """Near-duplicate documents by SimHash fingerprints within a few bits of each other.
 
-The search is an index in Gray order, split over tasks.  Two fingerprints that
-differ in at most ``distance`` bits agree in all but ``distance`` of their eight
-bytes, so every distinct fingerprint goes to one group for each choice of bytes
-left free, and a group can never hold more than ``2 ** (8 * distance)``
-fingerprints, however many documents are alike.  Within a group fingerprints are
-sorted by Gray rank, which puts those with shared bits side by side.  Runs of
+The search is an index in Gray order, split over tasks.  The 64 bits are cut into one
+block more than fingerprints may differ in bits, so two near ones agree in a whole
+block.  Every distinct fingerprint goes to one group for each block, by the block's first
+few bits, as many as make about one group for each task.  Within a group fingerprints
+are sorted by Gray rank, which puts those with shared bits side by side.  Runs of
 them form nodes that keep their common bits, and two nodes are compared as a
 whole: where their common bits already differ too often, nothing below them is
 looked at.  A group passes on a spanning tree of its links, not the links, and
@@ -15,7 +14,6 @@ the components of these trees over all groups are the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +27,7 @@ from linkgraph.operators.stars import star_components
 from linkgraph.sources.io import new_run_dir
 
 #: Children of a node of the index, and pairs of nodes that are compared at a time.
-FANOUT, PAIRS_AT_ONCE = 8, 500_000
+FANOUT, PAIRS_AT_ONCE = 8, 20_000
 
 
 # --- fingerprints ----------------------------------------------------------------
@@ -138,12 +136,18 @@ def link_groups(groups: np.ndarray, codes: np.ndarray, distance: int) -> np.ndar
     return forest.root
 
 
+def group_masks(distance: int, groups: int) -> np.ndarray:
+    """For each of ``distance + 1`` blocks of a fingerprint, the bits that tell about ``groups`` groups apart."""
+    edges = [64 * k // (distance + 1) for k in range(distance + 2)]
+    bits = max(groups - 1, 0).bit_length()
+    return np.array([((1 << min(bits, end - start)) - 1) << start for start, end in zip(edges, edges[1:], strict=False)], np.uint64)
+
+
 def near_links(marked: DataFrame, distance: int = 2) -> DataFrame:
     """Links ``(page_a, page_b)`` that connect all ``(code, node)`` with codes within ``distance`` bits."""
-    if not 0 <= distance <= 3:
-        raise ValueError("distance must be 0 to 3 bits")
-    free = [sum(0xFF << 8 * byte for byte in chosen) for chosen in combinations(range(8), distance)]
-    masks = np.array([~x & (1 << 64) - 1 for x in free], np.uint64)
+    if not 0 <= distance <= 7:
+        raise ValueError("distance must be 0 to 7 bits")
+    masks = group_masks(distance, int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     mask = F.get(F.lit(masks.view(np.int64).tolist()), F.col("part"))
     group = F.col("code").bitwiseAND(mask)
     dealt = (

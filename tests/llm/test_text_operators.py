@@ -17,7 +17,7 @@ from linkgraph.llm.packing import pack_documents, plan_sequences
 from linkgraph.llm.passages import compact_windows, shared_passages
 from linkgraph.llm.quality import quality_score, train_quality
 from linkgraph.llm.secrets import redact_secrets, scan_secrets, spans_text
-from linkgraph.llm.simhash import drop_near_duplicates, near_duplicates
+from linkgraph.llm.simhash import drop_near_duplicates, near_duplicates, near_links
 from linkgraph.llm.tokens import encoder, ids_as_bytes
 from linkgraph.llm.toxicity import toxicity_score, train_toxicity
 
@@ -117,6 +117,31 @@ def test_near_duplicates_against_all_pairs(docs, repeated):
     assert left - {None} == set(group.values())
 
 
+@pytest.mark.parametrize("distance", [0, 2, 3])
+def test_index_finds_what_comparing_all_fingerprints_finds(spark, distance):
+    """Thousands of random fingerprints, a third of them a few bits from another, and a cluster around one."""
+    rng = np.random.default_rng(distance)
+    codes = rng.integers(0, 2**64, 3000, dtype=np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (4, 1000), dtype=np.uint64), axis=0)
+    around = codes[0] ^ (np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64))
+    codes = np.unique(np.concatenate([codes, codes[:1000] ^ flips, codes[1000:2000] ^ (np.uint64(1) << rng.integers(0, 64, 1000, dtype=np.uint64)), around]))
+    near = np.array([np.bitwise_count(codes ^ x) <= distance for x in codes])
+
+    def classes(links):
+        root = np.arange(len(codes))
+        while True:
+            new = root.copy()
+            for a, b in links:
+                new[a] = new[b] = min(new[a], new[b])
+            if (new == root).all():
+                return root.tolist()
+            root = new
+
+    rows = [(int(code), k) for k, code in enumerate(codes.view(np.int64))]
+    found = near_links(spark.createDataFrame(rows, "code long, node long"), distance).collect()
+    assert classes([tuple(r) for r in found]) == classes(np.argwhere(np.triu(near, 1)).tolist())
+
+
 def test_passages_of_many_documents_do_not_depend_on_how_they_are_read(spark):
     texts = [f"{prose(20 + i)} {SHARED} {prose(15)}" for i in range(40)] + [f"{SHARED} {prose(30)} {SHARED}", prose(200)]
     rows = [(7 * i + 2, text) for i, text in enumerate(texts)]

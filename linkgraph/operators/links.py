@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkgraph.sources.io import Workspace
+
 MAIN = (0,)
 
 
@@ -244,3 +246,22 @@ def redirect_chains(rmap: DataFrame, max_hops: int = 8) -> DataFrame:
     """
     ended = redirect_chain_walk(rmap, max_hops).where("outcome = 'page'")
     return ended.select("rd_source", F.col("end_page").alias("rd_target")).distinct()
+
+
+def number_in_order(rows: DataFrame, column: str, number: str, work_dir: str) -> DataFrame:
+    """``(column, number)``: distinct values of ``column`` numbered from 0 without gaps, in ascending order.
+
+    Values are sorted in ranges, one for each shuffle partition.  A value's number is its place in
+    its range, plus the sizes of the ranges before, so no task sees them all.
+    """
+    spark = rows.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # the rest of that ID is the partition's number
+    sorted_rows = rows.select(column).repartitionByRange(ranges, column).sortWithinPartitions(column)
+    placed = Workspace(spark, work_dir).materialize(
+        sorted_rows.select(column, F.spark_partition_id().alias("_range"), place.alias("_place")), "in_order"
+    )
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    return placed.join(starts, "_range").select(column, (F.col("_before") + F.col("_place")).alias(number))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkgraph.plans import graph_queries, jobs
-from linkgraph.plans.context import run_folder, table
+from linkgraph.plans.context import dump_tables, run_folder, table
 from linkgraph.schemas import PAGE, PAGELINKS
 from linkgraph.sources.io import Workspace, read_jsonl, register_view, write_table
 
@@ -59,3 +59,8 @@ def components_from_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     pairs_path = f"{folder}/mutual_links.parquet"
     write_table(graph_queries.mutual_links(spark, root), pairs_path)
     return jobs.run_components_job(spark, pairs_path, f"{folder}/out")
+
+
+def graph_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """The link graph of ``root`` exported for graph tools; returns the stored links."""
+    return jobs.run_graph_export(spark, dump_tables(spark, root), run_folder(spark, "graph-export")).read("links", infer=True)

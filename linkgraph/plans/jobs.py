@@ -9,6 +9,7 @@
 * :func:`run_components_job` is the second job: components of a stored pair
   table.
 * :func:`run_dump_import` loads SQL dump files into typed tables.
+* :func:`run_graph_export` writes the link graph with pages numbered from 0, as graph tools need it.
 
 Every job takes its input and output locations as arguments and returns the
 stored results, read back from the files it wrote.
@@ -19,8 +20,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkgraph.operators.reports import component_sizes, input_check, largest_components
+from linkgraph.operators.links import number_in_order
+from linkgraph.operators.reports import component_sizes, input_check, largest_components, proper_edges
 from linkgraph.operators.stars import Snapshots, StarRun, run_stars
 from linkgraph.plans import pipeline
 from linkgraph.schemas import DUMP_TABLES, GRAPH_INPUTS, PAIRS
@@ -111,3 +114,20 @@ def run_dump_import(spark: SparkSession, dumps: dict[str, str], output_root: str
     for name, path in dumps.items():
         out.write(read_sql_dump(spark, path, name, DUMP_TABLES[name]), name)
     return out
+
+
+def run_graph_export(spark: SparkSession, tables: pipeline.DumpTables, output_root: str) -> Workspace:
+    """Write ``nodes`` (node, pageid, title) and ``links`` (source_node, target_node) under ``output_root``.
+
+    Nodes are the pages at either end of a link between different pages, redirects applied, numbered
+    from 0 without gaps in ascending order of their IDs.  The title is NULL where no page has the ID.
+    """
+    out = Workspace(spark, output_root)
+    links = out.materialize(proper_edges(pipeline.graph_edges(tables)), "work/links")
+    pages = links.select(F.explode(F.array("src", "dst")).alias("pageid")).distinct()
+    numbered = out.materialize(number_in_order(pages, "pageid", "node", f"{out.root}/work"), "work/numbered")
+    titles = tables.page.groupBy(F.col("page_id").alias("pageid")).agg(F.min("page_title").alias("title"))
+    out.write(numbered.join(titles, "pageid", "left").select("node", "pageid", "title"), "nodes")
+    source, target = (numbered.select(F.col("pageid").alias(end), F.col("node").alias(name)) for end, name in (("src", "source_node"), ("dst", "target_node")))
+    out.write(links.join(source, "src").join(target, "dst").select("source_node", "target_node"), "links")
+    return out

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from linkgraph.operators.reports import input_check
-from linkgraph.plans.jobs import run_link_graph_job
+from linkgraph.plans.context import dump_tables
+from linkgraph.plans.jobs import run_graph_export, run_link_graph_job
 from linkgraph.schemas import GRAPH_INPUTS, LINKTARGET, PAGE, REDIRECT
 from linkgraph.sources.io import Workspace, checkpoint_root, read_jsonl, register_view, write_table
 
@@ -134,6 +135,17 @@ def test_jsonl_job_equals_parquet_job(spark, data_dir, scratch):
     assert dict(via_json.components.dtypes) == {"pageid": "bigint", "component_id": "bigint"}
 
 
+def test_exported_nodes_are_numbered_in_order_with_titles(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    out = run_graph_export(spark, dump_tables(spark, root), scratch)
+    nodes = out.read("nodes", infer=True).orderBy("node").collect()
+    assert [r.node for r in nodes] == list(range(len(nodes)))
+    ids = [r.pageid for r in nodes]
+    assert ids == sorted(set(ids))
+    titles = {r.page_id: r.page_title for r in Workspace(spark, root).read("page").collect()}
+    assert all(r.title == titles.get(r.pageid) for r in nodes)
+
+
 def test_cluster_without_shared_folder_is_refused(spark, monkeypatch):
     """A made-up session on a cluster that names no checkpoint folder."""
 

@@ -27,7 +27,7 @@ ODD = [
     "reciprocal_pairs_symmetric", "reciprocity_rate", "redirect_chains", "redirect_cycles",
     "redirect_chain_lengths", "redirect_flag_mismatch", "redirect_map", "redirect_titles", "redirect_usage",
     "resolve_link_targets", "stage_counts", "top_linked_pages", "unresolved_links",
-    "wanted_pages", "connected_components", "link_history_job",
+    "wanted_pages", "connected_components", "link_history_job", "graph_export_job",
 ]
 
 

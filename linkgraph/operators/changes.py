@@ -255,3 +255,23 @@ def new_pairs_by_day(edge_masks: DataFrame, first_day: dt.date, n_days: int) ->
     return days.select(
         F.date_add(F.lit(first_day), F.col("_b") - 1).alias("day"), "page_a", "page_b"
     )
+
+
+def rising_pages(edge_masks: DataFrame, days: list[int], top: int = 20) -> DataFrame:
+    """``(day_index, page_id, n_sources, gain)``: the ``top`` pages of each day by linking pages gained.
+
+    ``edge_masks`` is as in :func:`pair_presence`, and ``days`` are the days of its span that count.  Only
+    links that come or go on a day are counted for it; the totals follow for the pages on the list.
+    """
+    src, dst = F.col("source_final"), F.col("target_final")
+    edges = edge_masks.where(src.isNotNull() & dst.isNotNull() & (src != dst))
+    edges = edges.groupBy(src.alias("src"), dst.alias("page_id")).agg(F.bit_or("mask").alias("mask"))
+    at = lambda midnight: F.getbit("mask", midnight).cast("long")
+    day = F.explode(F.array(*map(F.lit, days))).alias("day_index")
+    turned = edges.where(F.col("mask").bitwiseXOR(F.shiftright("mask", 1)) != 0).select("page_id", "mask", day)
+    step = (at(F.col("day_index") + 1) - at(F.col("day_index"))).alias("step")
+    gains = turned.select("page_id", "day_index", step).where("step != 0").groupBy("day_index", "page_id").agg(F.sum("step").alias("gain"))
+    place = F.row_number().over(Window.partitionBy("day_index").orderBy(F.desc("gain"), "page_id"))
+    listed = gains.where("gain > 0").withColumn("_place", place).where(F.col("_place") <= top).drop("_place")
+    total = F.sum(at(F.col("day_index") + 1)).alias("n_sources")
+    return edges.join(listed, "page_id").groupBy("day_index", "page_id", "gain").agg(total).select("day_index", "page_id", "n_sources", "gain")

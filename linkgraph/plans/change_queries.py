@@ -97,6 +97,18 @@ def component_growth_daily(spark: SparkSession, root: str) -> DataFrame:
     return days.join(sizes, "day", "left").select("day", F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"))
 
 
+def rising_pages_daily(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """The pages that gained the most linking pages on each day with changes."""
+    valid = changes.valid_changes(table(spark, root, "link_changes"))
+    dates = [r["day"] for r in valid.select(utc_day("event_time").alias("day")).distinct().collect()]
+    found = spark.createDataFrame([], "day date, page_id long, n_sources long, gain long")
+    for first_day, n_days in changes.spans_with_changes(valid):
+        days = [i for i in range(n_days) if first_day + dt.timedelta(days=i) in dates]
+        rising = changes.rising_pages(_daily_edges(spark, root, valid, first_day, n_days), days, top)
+        found = found.unionByName(rising.withColumn("day", F.date_add(F.lit(first_day), F.col("day_index"))).drop("day_index"))
+    return found
+
+
 def link_history_job(spark: SparkSession, root: str) -> DataFrame:
     """Every period in which a link was present, stored as a history table."""
     valid = changes.valid_changes(table(spark, root, "link_changes"))

@@ -82,7 +82,7 @@ class PriorCorrectedClassifier:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
     def fit(
-        self, toxic: list[str], unlabelled: list[str], rounds: int = 40, rate: float = 0.1, sparing: float = 0.0005, seed: int = 0
+        self, toxic: list[str], unlabelled: list[str], rounds: int = 40, rate: float = 0.05, sparing: float = 0.0005, seed: int = 0
     ) -> None:
         rng = np.random.default_rng(seed)
         p, u = ([word_slots(x) for x in texts] for texts in (toxic, unlabelled))

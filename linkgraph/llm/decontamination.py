@@ -4,8 +4,10 @@ A window is as many word shingles of a document as the item has.  Only windows
 that line up with an item are looked at: where a document shares shingles with
 an item at one displacement, often enough that the two could be similar.  Each
 gets a SimHash fingerprint.  Two fingerprints within ``RADIUS`` bits have a byte in
-which they differ by one bit at most, so items are indexed by every byte of
-theirs and its one-bit neighbours, and no item within the radius is missed.
+which they differ by two bits at most, so items are indexed by every byte of
+theirs and its neighbours at one and two bits, and no item within the radius is
+missed.  At a similarity of 0.8 fingerprints differ in about 10 bits, with a standard
+deviation of 3, so the radius leaves out practically none.
 Candidates are then compared exactly, by the shingles both have, with repeats.
 """
 
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from linkgraph.llm.common import stage
 from linkgraph.llm.fingerprints import SHINGLE, shingles
 
-#: Bits; two for each of eight bytes, less one.
-RADIUS = 15
+#: Bits; three for each of eight bytes, less one.
+RADIUS = 23
 #: Rows of the items' shingle index that are sent to every task; a larger index is joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -52,7 +54,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, shing
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``;
     other columns are ignored.  Letter case does not matter.  ``similarity`` is the
     share of shingles that window and item have in common, repeats counted, and
-    ``start_word`` is where the most similar window begins.  An item of fewer than
+    ``start_word`` is where the most similar of the windows looked at begins.  An item of fewer than
     ``shingle`` words is found only as a whole text.  NULL or empty texts match
     nothing; rows without an ID are reported with a NULL.
     """
@@ -97,7 +99,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, shing
 
     item_counts = listed.select("item", F.explode("marks").alias("mark")).groupBy("item", "mark").agg(F.count(F.lit(1)).alias("m"))
     codes = item_counts.groupBy("item").agg(_simhash("mark", "m").alias("item_code"))
-    neighbours = F.lit([0, *(1 << k for k in range(8))])
+    neighbours = F.lit([byte for byte in range(256) if byte.bit_count() <= 2])
     index = (
         codes.join(listed.select("item", "size"), "item")
         .select("item", "item_code", "size", F.inline(_bytes("item_code")))

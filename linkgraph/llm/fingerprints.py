@@ -78,7 +78,7 @@ def with_next_text(docs: DataFrame) -> tuple[DataFrame, Window]:
     """``doc_id``, ``text`` and ``next_text``, the text of the next document by ``doc_id``; the last is followed by the first.
 
     NULL texts are empty.  NULL IDs come first, and repeated ones are ordered by
-    text.  Rows are dealt by ranges of ``doc_id``.  The first document of each range
+    text.  Rows are dealt by ranges of ``doc_id``, each to a task of its own.  The first document of each range
     goes to the range before it as well, so a document always meets its successor.
     Rows with ``_own`` false are such copies, to be dropped at the end; the window
     returned follows the order without another shuffle.
@@ -95,5 +95,5 @@ def with_next_text(docs: DataFrame) -> tuple[DataFrame, Window]:
         F.when(F.col("doc_id").eqNullSafe(first_id), place(F.lit(len(starts)), 1, False)),
     )
     order = Window.partitionBy("_in").orderBy("_turn", "doc_id", "text")
-    placed = dealt.select("doc_id", "text", F.inline(F.filter(places, F.isnotnull)))
+    placed = dealt.select("doc_id", "text", F.inline(F.filter(places, F.isnotnull))).repartitionById(len(starts) + 1, "_in")
     return placed.withColumn("next_text", F.lead("text").over(order)), order

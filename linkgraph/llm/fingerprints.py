@@ -17,7 +17,7 @@ SIZE, SHINGLE = 128, 5
 _SPACE = " \t\n\x0b\f\r"
 
 
-def _let(value: Column, body) -> Column:
+def let(value: Column, body) -> Column:
     """``body`` of ``value``, which is computed once."""
     return F.get(F.transform(F.array(value), body), 0)
 
@@ -34,7 +34,7 @@ def shingles(text: Column, shingle: int = SHINGLE) -> Column:
         return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, shingle)))
 
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACE))
-    return F.when(trimmed == "", F.array().cast("array<bigint>")).otherwise(_let(F.split(trimmed, WORD_GAP), of))
+    return F.when(trimmed == "", F.array().cast("array<bigint>")).otherwise(let(F.split(trimmed, WORD_GAP), of))
 
 
 def fingerprint(text: Column, size: int = SIZE, shingle: int = SHINGLE) -> Column:
@@ -49,7 +49,7 @@ def merge(a: Column, b: Column, size: int = SIZE) -> Column:
 
 def resemblance(a: Column, b: Column, size: int = SIZE) -> Column:
     """Estimated share of the shingles in either text that both have; 1 for two texts without words."""
-    return _let(
+    return let(
         merge(a, b, size),
         lambda both: F.when(F.size(both) == 0, F.lit(1.0)).otherwise(
             F.size(F.array_intersect(F.array_intersect(both, a), b)) / F.size(both)

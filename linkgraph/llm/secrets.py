@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.llm.common import stage
+from linkgraph.llm.fingerprints import let
 
 #: Kinds in their order, with pattern, group that holds the value, and its least length.
 KINDS = {
@@ -28,6 +29,12 @@ KINDS = {
 }
 #: Values that more owners have are examples.
 MOST_OWNERS = 2
+#: Matches of a text that are put together at once.  A list is copied whenever it grows, so long ones grow by parts.
+PART = 256
+
+
+def _part_starts(found: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(PART))
 
 
 def _matches(text: Column, kind: int) -> Column:
@@ -44,7 +51,7 @@ def _matches(text: Column, kind: int) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
     kind_type = "array<struct<start:int,kind:int,end:int,value:string>>"
-    begun = F.struct(F.lit(0).alias("at"), F.array().cast(kind_type).alias("found"))
+    none = F.array().cast(kind_type).alias("found")
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["skipped"]
@@ -56,8 +63,14 @@ def _matches(text: Column, kind: int) -> Column:
             F.when(good, F.array_append(state["found"], match)).otherwise(state["found"]).alias("found"),
         )
 
-    found = F.aggregate(pairs, begun, step)["found"]
-    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast(kind_type))
+    def positions(pairs: Column) -> Column:
+        def add_part(state: Column, first: Column) -> Column:
+            part = F.aggregate(F.slice(pairs, first, PART), F.struct(state["at"].alias("at"), none), step)
+            return let(part, lambda p: F.struct(p["at"].alias("at"), F.concat(state["found"], p["found"]).alias("found")))
+
+        return F.aggregate(_part_starts(pairs), F.struct(F.lit(0).alias("at"), none), add_part)["found"]
+
+    return F.when(F.rlike(text, F.lit(pattern)), let(pairs, positions)).otherwise(F.array().cast(kind_type))
 
 
 def _looks_random(value: Column) -> Column:
@@ -140,16 +153,28 @@ def redact_secrets(docs: DataFrame, owner: str, repository: str, mark: str = "[s
         .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_spans")
     )
     same = docs["doc_id"].eqNullSafe(live["_doc"]) & (F.xxhash64(docs["text"]) == live["_hash"])
-    begun = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
+    text, none = docs["text"], F.array().cast("array<string>").alias("kept")
+
+    def add_part(state: Column, first: Column) -> Column:
+        """Copy the text up to the last of some secrets, without them."""
+        secrets, begin = F.slice(live["_spans"], first, PART), state["at"]
+        end = F.array_max(F.transform(secrets, lambda s: s["end"]))
+
+        def without(stretch: Column) -> Column:
+            def step(part: Column, s: Column) -> Column:
+                """Copy what lies before a secret; one that overlaps the last secret only moves the end."""
+                gap = F.substring(stretch, part["at"] - begin + 1, F.greatest(s["start"] - part["at"], F.lit(0)))
+                kept = F.when(s["start"] < part["at"], part["kept"]).otherwise(F.concat(part["kept"], F.array(gap, F.lit(mark))))
+                return F.struct(F.greatest(s["end"], part["at"]).alias("at"), kept.alias("kept"))
+
+            return F.aggregate(secrets, F.struct(begin.alias("at"), none), step)
 
-    def step(state: Column, s: Column) -> Column:
-        """Copy what lies before the secret; one that overlaps the last secret only moves the end."""
-        gap = F.substring(docs["text"], state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        kept = F.when(s["start"] < state["at"], state["kept"]).otherwise(F.concat(state["kept"], gap, F.lit(mark)))
-        return F.struct(F.greatest(s["end"], state["at"]).alias("at"), kept.alias("kept"))
+        part = let(F.substring(text, begin + 1, F.greatest(end - begin, F.lit(0))), without)
+        return let(part, lambda p: F.struct(p["at"].alias("at"), F.concat(state["kept"], p["kept"]).alias("kept")))
 
     def rest(state: Column) -> Column:
-        return F.concat(state["kept"], F.substring(docs["text"], state["at"] + 1, F.length(docs["text"])))
+        return F.array_join(F.concat(state["kept"], F.array(F.substring(text, state["at"] + 1, F.length(text)))), "")
 
-    clean = F.when(live["_spans"].isNull(), docs["text"]).otherwise(F.aggregate(live["_spans"], begun, step, rest))
+    begun = F.struct(F.lit(0).alias("at"), none)
+    clean = F.when(live["_spans"].isNull(), docs["text"]).otherwise(F.aggregate(_part_starts(live["_spans"]), begun, add_part, rest))
     return docs.join(live, same, "left").select(*(clean.alias(c) if c == "text" else docs[c] for c in docs.columns))

@@ -1,8 +1,8 @@
 """How closely the pages of the mutual-link graph hang together.
 
 All functions take ``pairs`` with distinct ``(page_a, page_b)``, both known and different.
-Values of a page's partners are counted by value before they are sent to it, so a page with
-very many partners is no burden for a single task.
+Loops over rounds store the edges in buckets once, so that a round only shuffles what pages
+send to their partners.  A task keeps counts by value of these, not the values themselves.
 """
 
 from __future__ import annotations
@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from linkgraph.operators.components import propagate_to_end
 from linkgraph.operators.pairs import undirected_edges
-from linkgraph.sources.io import LoopTable, Workspace
+from linkgraph.sources.io import BucketedStore, LoopTable, Workspace
+
+
+def _bucketed_edges(pairs: DataFrame, work_dir: str) -> tuple[DataFrame, BucketedStore]:
+    """Both directions of all pairs in buckets by ``source_vertex``, and the store to close after the last round."""
+    spark = pairs.sparkSession
+    store = BucketedStore(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ends = [F.struct(F.col(a).alias("source_vertex"), F.col(b).alias("target_vertex")) for a, b in (("page_a", "page_b"), ("page_b", "page_a"))]
+    both = pairs.select(F.inline(F.array(*ends)))
+    return store.write(both, f"{work_dir.rstrip('/')}/edges.parquet", "source_vertex"), store
 
 
 def communities(pairs: DataFrame, work_dir: str, rounds: int = 20) -> DataFrame:
@@ -47,9 +56,8 @@ def core_numbers(pairs: DataFrame, work_dir: str) -> DataFrame:
     A page's number of partners is an upper bound.  A better one is the largest k such that k
     partners have bounds of k or more.  Bounds that no longer sink are the core numbers.
     """
-    ws = Workspace(pairs.sparkSession, work_dir)
-    edges = ws.materialize(undirected_edges(pairs), "edges")
-    table = LoopTable(f"{ws.root}/bounds")
+    edges, store = _bucketed_edges(pairs, work_dir)
+    table = LoopTable(f"{work_dir.rstrip('/')}/bounds")
     bounds, _ = table.write(edges.groupBy(F.col("source_vertex").alias("pageid")).agg(F.count(F.lit(1)).alias("core_number")))
     while True:
         partner = bounds.select(F.col("pageid").alias("source_vertex"), F.col("core_number").alias("theirs"))
@@ -57,6 +65,8 @@ def core_numbers(pairs: DataFrame, work_dir: str) -> DataFrame:
         value = F.least("theirs", "own").alias("value")
         counted = (
             edges.join(partner, "source_vertex")
+            .select("target_vertex", "theirs")
+            .repartition("target_vertex")  # serves the join and both groupings
             .join(own, "target_vertex")
             .groupBy(F.col("target_vertex").alias("pageid"), "own", value)
             .agg(F.count(F.lit(1)).alias("n"))
@@ -73,6 +83,7 @@ def core_numbers(pairs: DataFrame, work_dir: str) -> DataFrame:
         bounds, found = table.write(sunk, changed=F.count_if(F.col("own") != F.col("core_number")))
         bounds = bounds.drop("own")
         if not found["changed"]:
+            store.close()
             return bounds
 
 

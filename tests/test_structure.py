@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from linkgraph.operators import cohesion, ranking, regions
+from linkgraph.sources.io import LoopTable
 
 
 def pair_graph(seed, n=60, m=90, hub=True):
@@ -54,6 +55,25 @@ def test_core_numbers(spark, scratch):
     assert rows(cohesion.core_numbers(frame(spark, pairs), scratch)) == sorted(cores.items())
 
 
+@pytest.mark.parametrize("find", [cohesion.core_numbers])
+def test_rounds_shuffle_no_edges(spark, scratch, monkeypatch, find):
+    """Only the pages' values, what they send to partners, and the pages' values again."""
+    shuffles, write = [], LoopTable.write
+
+    def counted(table, df, **figures):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return write(table, df, **figures)
+
+    monkeypatch.setattr(LoopTable, "write", counted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        find(frame(spark, pair_graph(4)), scratch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(shuffles) > 2 and max(shuffles[1:]) <= 3
+
+
 def test_triangles(spark, scratch):
     pairs = pair_graph(3, m=200)
     near, expected = partners(pairs), []

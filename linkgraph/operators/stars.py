@@ -7,9 +7,8 @@ edge list stops changing exactly when each component is a star.  The number of
 rounds grows with the logarithm of a component's size, whatever its diameter:
 a path of 10,000 vertices with random IDs takes 12.
 
-A vertex's minimum is aggregated before it is shuffled, and joined back as a
-side with one row for each vertex, so adaptive execution can split the edges of
-a hub over many tasks.
+A vertex's minimum is joined back as a side with one row for each vertex, so adaptive
+execution can split the edges of a star's centre over many tasks.
 
 Every vertex's label is the smallest it is linked to.  The whole state of a run is its edge
 list, so a stored edge list is a snapshot of the labels, and a stopped run goes on from it.
@@ -32,11 +31,11 @@ class ComponentsDidNotConverge(RuntimeError):
 
 def _pass_to_larger(edges: DataFrame) -> DataFrame:
     """Link every vertex's larger neighbours to the smallest vertex among it and its neighbours."""
-    ends = edges.select(F.col("low").alias("_v"), F.col("high").alias("_u")).unionByName(
-        edges.select(F.col("high").alias("_v"), F.col("low").alias("_u"))
-    )
-    smallest = ends.groupBy("_v").agg(F.least(F.min("_u"), F.first("_v")).alias("_m"))
-    return edges.join(smallest, edges.low == smallest._v).select("high", F.col("_m").alias("low")).distinct()
+    # A vertex without a smaller neighbour is the smallest itself.
+    smallest = edges.groupBy(F.col("high").alias("_v")).agg(F.min("low").alias("_m"))
+    passed = edges.join(smallest, edges.low == smallest._v, "left").select("high", F.coalesce("_m", "low").alias("low"))
+    # Dealt by the vertex that the next step groups and joins by, so that one shuffle serves all of it.
+    return passed.repartition("high").distinct()
 
 
 def _pass_to_smaller(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Inputs that several steps of a query need are made once."""
 
+from linkgraph.operators import stars
 from linkgraph.plans import pipeline, structure_queries
 
 
@@ -13,3 +14,15 @@ def test_link_suggestions_reads_the_links_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(pipeline, "graph_edges", counted)
     assert structure_queries.link_suggestions(spark, f"{data_dir}/sf0.001").columns == ["page_a", "page_b", "n_common"]
     assert len(made) == 1
+
+
+def test_the_second_step_of_a_star_round_needs_no_shuffle_of_its_own_links(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = stars._pass_to_larger(spark.createDataFrame([(1, 2), (2, 3), (3, 4)], "low long, high long"))
+        plan = stars._pass_to_smaller(moved)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") <= 10
+        assert sorted(map(tuple, moved.select("high", "low").collect())) == [(2, 1), (3, 1), (4, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

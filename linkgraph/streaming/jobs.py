@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from linkgraph.functions.columns import MICROS_PER_HOUR, is_valid_change, utc_hour_start
 from linkgraph.operators import changes
+from linkgraph.operators.pairs import reciprocal_pairs
 from linkgraph.plans import pipeline
 from linkgraph.plans.context import dump_tables, run_folder
 from linkgraph.schemas import LINK_CHANGES, PAIRS
@@ -254,12 +255,13 @@ def run_streaming_mutual_links(
         )
 
     if not path_exists(spark, f"{pairs_base_path}/_SUCCESS"):
-        base_links = tables.pagelinks.where(F.col("pl_from").isNotNull()).select(*key).distinct()
+        # Dealt by target, so that the join with the link targets needs no other shuffle.
+        base_links = tables.pagelinks.where(F.col("pl_from").isNotNull()).select(*key).repartition("pl_target_id").distinct()
         base_edges = proper(pipeline.graph_edges(pipeline.DumpTables(tables.page, base_links, tables.redirect, tables.linktarget)))
         base_edges.groupBy("source_final", "target_final").agg(F.count(F.lit(1)).alias("n")).write.mode(
             "overwrite"
         ).parquet(edge_base_path)
-        pipeline.mutual_links(tables).write.mode("overwrite").parquet(pairs_base_path)
+        reciprocal_pairs(spark.read.parquet(edge_base_path)).write.mode("overwrite").parquet(pairs_base_path)
     all_links = tables.pagelinks.where(F.col("pl_from").isNotNull()).select(*key)
 
     def update_batch(batch: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,7 @@
 
 from linkgraph.operators import stars
 from linkgraph.plans import pipeline, structure_queries
+from linkgraph.streaming import jobs
 
 
 def test_link_suggestions_reads_the_links_once(spark, data_dir, monkeypatch):
@@ -16,6 +17,19 @@ def test_link_suggestions_reads_the_links_once(spark, data_dir, monkeypatch):
     assert len(made) == 1
 
 
+def test_streaming_pairs_start_from_the_stored_links(spark, data_dir, monkeypatch):
+    """The links are resolved once for the base and once for each batch, not again for the first pairs."""
+    made, edges = [], pipeline.graph_edges
+
+    def counted(*args, **kwargs):
+        made.append(kwargs.get("carry"))
+        return edges(*args, **kwargs)
+
+    monkeypatch.setattr(pipeline, "graph_edges", counted)
+    jobs.streaming_mutual_links(spark, f"{data_dir}/sf0.001")
+    assert made.count(None) == 1
+
+
 def test_the_second_step_of_a_star_round_needs_no_shuffle_of_its_own_links(spark):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -31,22 +31,26 @@ def communities(pairs: DataFrame, work_dir: str, rounds: int = 20) -> DataFrame:
     often among their partners and themselves, of equals the smallest.  Stops early once a
     round changes nothing.
     """
-    ws = Workspace(pairs.sparkSession, work_dir)
-    edges = ws.materialize(undirected_edges(pairs), "edges")
-    table = LoopTable(f"{ws.root}/labels")
+    edges, store = _bucketed_edges(pairs, work_dir)
+    table = LoopTable(f"{work_dir.rstrip('/')}/labels")
     labels, _ = table.write(edges.select(F.col("source_vertex").alias("pageid")).distinct().withColumn("community_id", F.col("pageid")))
     for _ in range(rounds):
-        held = edges.join(labels.withColumnRenamed("pageid", "source_vertex"), "source_vertex").select(
-            F.col("target_vertex").alias("pageid"), "community_id", F.lit(None).cast("long").alias("own")
-        )
-        held = held.unionByName(labels.withColumn("own", F.col("community_id")))
-        counted = held.groupBy("pageid", "community_id").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
-        most = F.max_by("community_id", F.struct("n", -F.col("community_id")))
-        taken = counted.groupBy("pageid").agg(most.alias("community_id"), F.max("own").alias("own"))
+        sent = edges.join(labels.withColumnRenamed("pageid", "source_vertex"), "source_vertex")
+        # One shuffle by page serves the counts, the choice and the page's own label.
+        held = sent.select(F.col("target_vertex").alias("pageid"), "community_id").repartition("pageid")
+        counted = held.groupBy("pageid", "community_id").agg(F.count(F.lit(1)).alias("n"))
+        before = labels.withColumnRenamed("community_id", "own")
+        n = F.col("n") + F.when(F.col("own") == F.col("community_id"), 1).otherwise(0)
+        most = F.max(F.struct(n.alias("n"), (-F.col("community_id")).alias("label")))
+        best = counted.join(before, "pageid").groupBy("pageid", "own").agg(most.alias("most"))
+        # Where no partner has the page's own label, that is held once.
+        most = F.greatest("most", F.struct(F.lit(1).cast("long").alias("n"), (-F.col("own")).alias("label")))
+        taken = best.select("pageid", (-most["label"]).alias("community_id"), "own")
         labels, found = table.write(taken, changed=F.count_if(F.col("own") != F.col("community_id")))
         labels = labels.drop("own")
         if not found["changed"]:
             break
+    store.close()
     return labels
 
 

@@ -55,7 +55,7 @@ def test_core_numbers(spark, scratch):
     assert rows(cohesion.core_numbers(frame(spark, pairs), scratch)) == sorted(cores.items())
 
 
-@pytest.mark.parametrize("find", [cohesion.core_numbers])
+@pytest.mark.parametrize("find", [cohesion.communities, cohesion.core_numbers])
 def test_rounds_shuffle_no_edges(spark, scratch, monkeypatch, find):
     """Only the pages' values, what they send to partners, and the pages' values again."""
     shuffles, write = [], LoopTable.write

@@ -1,19 +1,18 @@
 """Passages that several documents share, exact or nearly so, found by compact windows.
 
-Two stretches of ``LEAST`` words that are similar enough differ in a few word
-shingles only, say five.  Put the shingles of each in one common order: the first
-one they share is then among the first six of both.  So every stretch is found by
-its first six shingles, whatever the order, and none is missed by chance.
-
-A compact window is all the stretches in which one shingle comes first.  They follow
-from the Cartesian tree over the order.  Without the shingles that come first
-somewhere, the windows of the others give those that come second, and so on.
-
-The order begins with rare shingles.  Frequent ones are keys only where a stretch
-has hardly any others, as in boilerplate.  Stretches that share a rare shingle meet
-at a rare key, so at a frequent key only the frequent shingles around it matter.
-Places with the same surroundings are therefore tied to one of them, and just the
-different surroundings of a key are compared with each other, all of them.
+Two stretches of ``LEAST`` words are similar if enough of their word shingles are the
+same.  Every place where they part costs ``SHINGLE - 1`` shingles or more, so such
+stretches have one long run of equal words, or two runs that a word or so lies between.
+The longer of the two has half of the equal words at least.  (Only a stretch that repeats
+phrases of its own can have its shingles in common in more runs; such runs are not added up.)
+
+A compact window is all the runs in which one shingle is the smallest by its hash.  Equal
+runs have the same smallest shingle, so they meet where that is the key, whatever else
+the documents hold, and every run is looked at in one window only.
+
+At a key, places with the same surroundings are tied to one of them.  The different
+surroundings are not compared in pairs: for each run around the key and the run beside it,
+those that have both are found by one sort of their hashes.
 """
 
 from __future__ import annotations
@@ -32,37 +31,35 @@ from linkgraph.sources.io import new_run_dir
 
 #: Words of the shortest passage and words of a shingle.
 LEAST, SHINGLE = 50, 5
-#: Shingles of the shortest passage, and those before or after a place that can lie in one passage with it.
+#: Shingles of the shortest passage, and the words before or after a shingle that can lie in one passage with it.
 SPAN = LEAST - SHINGLE + 1
 SIDE = SPAN - 1
-#: A shingle is frequent if this many documents have it among one in ``SAMPLE``.
-FREQUENT, SAMPLE = 3, 16
-#: Shingles of a piece of text that is compared at once, without its surroundings.
-PIECE = 256
+#: Words of the surroundings of a shingle.
+AROUND = 2 * SIDE + SHINGLE
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Low bits of a value that make room for its position.
 _POSITION = np.uint64((1 << 28) - 1)
-_TOP = np.uint64(1 << 63)
 
 
-def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
-    """A permutation of 64-bit values that depends on ``seed``."""
-    values = (values ^ np.uint64(0x632BE59BD9B4E019 * (2 * seed + 1) & (1 << 64) - 1)) * _MIX
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A permutation of 64-bit values."""
     values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ values >> np.uint64(32)
 
 
-def shingle_hashes(text: bytes) -> np.ndarray:
-    """Hashes of all runs of ``SHINGLE`` words, A-Z lowered; none for a shorter text."""
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of all words, A-Z lowered."""
     words = text.lower().split()
-    if len(words) < SHINGLE:
-        return np.empty(0, np.uint64)
-    own = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    n = len(words) - SHINGLE + 1
-    total = own[:n].copy()
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def shingle_hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of ``SHINGLE`` words; none for a shorter text."""
+    n = max(len(words) - SHINGLE + 1, 0)
+    total = words[:n].copy()
     for k in range(1, SHINGLE):
-        total = total * _MIX + own[k : k + n]
-    return np.maximum(_mixed(total, 99), np.uint64(1))
+        total = total * _MIX + words[k : k + n]
+    return _mixed(total)
 
 
 def _smallest(values: np.ndarray, span: int) -> np.ndarray:
@@ -100,85 +97,6 @@ def compact_windows(values: np.ndarray, span: int = SPAN) -> tuple[np.ndarray, n
     return left[wide], center[wide], right[wide]
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of shingles that many documents have, by a sample.  They only set the order of shingles."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_batches(batches):
-            found = [np.unique(shingle_hashes(text)) for text in texts]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
-
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
-    counts = sample.mapInArrow(distinct, "shingle long").groupBy("shingle").count()
-    rows = counts.where(F.col("count") >= FREQUENT).select("shingle").toArrow()
-    return np.sort(rows.column("shingle").to_numpy().view(np.uint64))
-
-
-def first_places(order: np.ndarray, most: int) -> np.ndarray:
-    """All places that are among the first ``most``, repeats counted, of some stretch, and few others."""
-    order, found = order.copy(), []
-    for _ in range(most):
-        found.append(compact_windows(order)[1])
-        order[found[-1]] = ~np.uint64(0)
-    return np.unique(np.concatenate(found))
-
-
-#: A place, the hash of its surroundings, and how many shingles before and after it are shared by places with the same.
-PLACE = pa.schema(
-    [("key", pa.int64()), ("around", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("before", pa.int8()), ("after", pa.int8())]
-)
-
-
-def text_places(hashes: np.ndarray, frequent: np.ndarray, differing: int) -> list[np.ndarray]:
-    """``key, around, at, before, after`` of a text's places, where stretches may have ``differing`` shingles of their own."""
-    n = len(hashes)
-    common = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes if len(frequent) else np.zeros(n, bool)
-    at = first_places(hashes >> np.uint64(1) | np.where(common, _TOP, np.uint64(0)), differing + 1)
-    # Stretches with enough frequent shingles; a frequent one can only come first in these.
-    rare = np.cumsum(np.pad(~common, (1, 0)))
-    good = np.flatnonzero(rare[SPAN:] - rare[:-SPAN] <= differing)
-    at = at[~common[at] | (np.searchsorted(good, at, side="right") > np.searchsorted(good, at - SIDE))]
-    low, high = np.maximum(at - SIDE, 0), np.minimum(at + SIDE, n - 1)
-    around = _around(hashes, at, low, high)
-    often = common[at]
-    if often.any():
-        here, places = at[often], np.flatnonzero(common)
-        around[often] = _around(np.where(common, hashes, np.uint64(0)), here, low[often], high[often])
-        begin, end = good[np.searchsorted(good, here - SIDE)], good[np.searchsorted(good, here, side="right") - 1] + SIDE
-        low[often] = places[np.searchsorted(places, begin)]
-        high[often] = places[np.searchsorted(places, end, side="right") - 1]
-    return [hashes[at], around, at, at - low, high - at]
-
-
-def _around(hashes: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Hashes of the values from ``low`` to ``high`` and their distances from ``at``."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _POWERS.up_to(len(hashes)))])
-    return (sums[high + 1] - sums[low]) * _POWERS.down_to(len(hashes))[at]
-
-
-def find_places(docs: DataFrame, frequent: np.ndarray, differing: int) -> DataFrame:
-    """Places of all texts as rows of ``PLACE``."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_batches(batches):
-            found = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                hashes = shingle_hashes(text)
-                if len(hashes) >= SPAN:
-                    key, around, *rest = text_places(hashes, known.value, differing)
-                    found.append([key.view(np.int64), around.view(np.int64), np.full(len(key), doc), *rest])
-            if found:
-                columns = map(np.concatenate, zip(*found, strict=True))
-                yield arrow_rows(PLACE, [x.astype(f.type.to_pandas_dtype()) for x, f in zip(columns, PLACE, strict=True)])
-
-    return (
-        docs.where("doc_id is not null")
-        .select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .mapInArrow(find, "key long, around long, doc_id long, at int, before byte, after byte")
-    )
-
-
 class _Powers:
     """Powers of an odd number and of its inverse modulo 2**64, as far as needed."""
 
@@ -201,163 +119,258 @@ class _Powers:
 
 _POWERS = _Powers()
 
-LINK = pa.schema([("same", pa.bool_()), ("doc_a", pa.int64()), ("at_a", pa.int32()), ("doc_b", pa.int64()), ("at_b", pa.int32())])
-LINK = LINK.append(pa.field("before", pa.int8())).append(pa.field("after", pa.int8()))
 
+def _run_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the words from each ``first`` to before ``end``."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _POWERS.up_to(len(words)))])
+    return _mixed((sums[end] - sums[first]) * _POWERS.down_to(len(words) + 1)[first])
 
-def link_places(places: DataFrame) -> DataFrame:
-    """Links between places of different documents with one key, as rows of ``LINK``.
 
-    A place whose surroundings another document has too is linked once, as ``b``, and
-    is the ``same``.  Of different surroundings, every two are linked, to be compared.
+class Likeness:
+    """What two stretches of ``LEAST`` words must have in common to be similar.
+
+    ``similarity`` is the share of common shingles among all of both stretches, in any order.
     """
 
-    def links(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        key, around, doc, at, before, after = columns
-
-        def rows(same: bool, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-            return arrow_rows(LINK, [np.full(len(a), same), doc[a], at[a], doc[b], at[b], before[b], after[b]])
-
-        begins = np.flatnonzero((np.diff(key, prepend=~key[:1]) != 0) | (np.diff(around, prepend=~around[:1]) != 0))
-        ends = np.append(begins[1:], len(key)) - 1
-        sizes = ends - begins + 1
-        first, last = np.repeat(begins, sizes), np.repeat(ends, sizes)
-        shared = np.flatnonzero(doc[first] != doc[last])
-        yield rows(True, np.where(doc[shared] != doc[first[shared]], first[shared], last[shared]), shared)
-        one, gap, held = np.arange(len(begins)), 0, []
-        while len(one):
-            gap += 1
-            one = one[one + gap < len(begins)]
-            one = one[key[begins[one]] == key[begins[one + gap]]]
-            a, b = begins[one], begins[one + gap]
-            b = np.where(doc[a] == doc[b], ends[one + gap], b)
-            a = np.where(doc[a] == doc[b], ends[one], a)
-            held.append((a[doc[a] != doc[b]], b[doc[a] != doc[b]]))
-            if not len(one) or sum(len(x) for x, _ in held) > 100_000:
-                yield rows(False, *map(np.concatenate, zip(*held, strict=True)))
-                held = []
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, f.type.to_pandas_dtype()) for f in PLACE]
-        for batch in batches:
-            columns = [np.concatenate([h, batch.column(f.name).to_numpy()]) for h, f in zip(held, PLACE, strict=True)]
-            whole = np.searchsorted(columns[0], columns[0][-1]) if len(columns[0]) else 0
-            held = [x[whole:] for x in columns]
-            if whole:
-                yield from links([x[:whole] for x in columns])
-        if len(held[0]):
-            yield from links(held)
+    def __init__(self, similarity: float) -> None:
+        shingles = int(np.ceil(2 * SPAN * similarity / (1 + similarity) - 1e-9))
+        #: Words of one run that is enough by itself, and words of two runs that are enough together.
+        self.one, self.two = shingles + SHINGLE - 1, shingles + 2 * (SHINGLE - 1)
+        if not similarity <= 1 or shingles + 3 * (SHINGLE - 1) <= LEAST:
+            raise ValueError("similarity must lie between 0.74 and 1, so that similar stretches have two equal runs at most")
+        #: Most words between two runs; below 0 if one run is always needed.
+        self.gap = LEAST - self.two
+        #: Words of the shortest run that can be the longer one.
+        self.half = -(-self.two // 2) if self.gap >= 0 else self.one
+        #: A run of that length has so many words on one side of each of its shingles.
+        self.beside = -(-(self.half - SHINGLE) // 2)
+
+
+#: The smallest shingle of a compact window, hashes of its surroundings and of the words next to it, and how many words lie on its sides.
+PLACE = pa.schema(
+    [("key", pa.int64()), ("around", pa.int64()), ("left", pa.int32()), ("right", pa.int32())]
+    + [("doc_id", pa.int64()), ("at", pa.int32()), ("before", pa.int8()), ("after", pa.int8())]
+)
+PLACE_DDL = "key long, around long, left int, right int, doc_id long, at int, before byte, after byte"
 
-    dealt = places.repartition("key").sortWithinPartitions("key", "around", "doc_id", "at")
-    return dealt.mapInArrow(link, "same boolean, doc_a long, at_a int, doc_b long, at_b int, before byte, after byte")
 
+def text_places(words: np.ndarray, like: Likeness) -> list[np.ndarray]:
+    """Columns of ``PLACE`` for a text, without its ``doc_id``."""
+    hashes, n = shingle_hashes(words), len(words)
+    at = compact_windows(hashes, like.half - SHINGLE + 1)[1]
+    low, high = np.maximum(at - SIDE, 0), np.minimum(at + SHINGLE + SIDE, n)
+    around = _run_hashes(words, low, high) + (at - low).astype(np.uint64)
+    left = _run_hashes(words, np.maximum(at - like.beside, 0), at)
+    right = _run_hashes(words, at + SHINGLE, np.minimum(at + SHINGLE + like.beside, n))
+    beside = [x.astype(np.uint32).view(np.int32) for x in (left, right)]
+    return [hashes[at].view(np.int64), around.view(np.int64), *beside, at, at - low, high - at - SHINGLE]
 
-def text_pieces(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(doc_id, piece, shingles)``: short hashes of the ``wanted`` pieces and of ``SIDE`` shingles on either side."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_places(docs: DataFrame, like: Likeness) -> DataFrame:
+    """Places of all texts of ``LEAST`` words or more as rows of ``PLACE``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches):
-            rows = []
-            for doc, text, pieces in zip(batch.column("doc_id").to_pylist(), texts, batch.column("pieces").to_pylist(), strict=True):
-                hashes = np.maximum((shingle_hashes(text) >> np.uint64(32)).astype(np.uint32), 1)
-                hashes = np.pad(hashes, (SIDE, SIDE + PIECE))
-                rows += [(doc, k, hashes[k * PIECE : (k + 1) * PIECE + 2 * SIDE].tobytes()) for k in pieces]
-            columns = list(zip(*rows, strict=True)) or [[], [], []]
-            yield arrow_rows(pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("shingles", pa.binary())]), columns)
+            found = []
+            for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+                words = word_hashes(text)
+                if len(words) >= LEAST:
+                    columns = text_places(words, like)
+                    found.append([*columns[:4], np.full(len(columns[0]), doc), *columns[4:]])
+            if found:
+                columns = map(np.concatenate, zip(*found, strict=True))
+                yield arrow_rows(PLACE, [x.astype(f.type.to_pandas_dtype()) for x, f in zip(columns, PLACE, strict=True)])
+
+    return docs.mapInArrow(find, PLACE_DDL)
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch], most: int = 30_000) -> Iterator[pa.Table]:
+    """Batches sorted by ``key``, put together to about ``most`` rows and cut between different keys only."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        key = batch.column("key").to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))
+        if size + cut >= most and (cut or key[-1] != last):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, size, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        size, last = size + len(batch), key[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _begins(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([x[1:] != x[:-1] for x in columns])
+    return new
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    equal = values[order[1:]] == values[order[:-1]]
+    found = np.zeros(len(values), bool)
+    found[order[1:][equal]] = found[order[:-1][equal]] = True
+    return found
+
+
+#: ``other`` is a document with the same surroundings, or ``doc_id`` itself.  ``open`` places are to be compared with different surroundings.
+KIN = pa.schema([("doc_id", pa.int64()), ("other", pa.int64()), ("at", pa.int32()), ("before", pa.int8()), ("after", pa.int8()), ("open", pa.bool_())])
+
+
+def tie_places(places: DataFrame) -> DataFrame:
+    """Places whose key several documents have, as rows of ``KIN``, but for those that can have no similar surroundings."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_keys(batches):
+            rows = {name: table.column(name).to_numpy() for name in PLACE.names}
+            once = _begins(rows["key"], rows["around"], rows["doc_id"], rows["at"])
+            key, around, left, right, doc, at, before, after = (x[once] for x in rows.values())
+            new = _begins(key, around)
+            first, group = np.flatnonzero(new), np.cumsum(new) - 1
+            one, two = doc[first], doc[np.append(first[1:], len(doc)) - 1]
+            keys = np.flatnonzero(_begins(key[first]))
+            sizes = np.diff(np.append(keys, len(first)))
+            several = np.repeat(np.minimum.reduceat(one, keys) != np.maximum.reduceat(two, keys), sizes)
+            beside = [_repeated(_mixed(key[first].view(np.uint64) + x[first].view(np.uint32) * _MIX)) for x in (left, right)]
+            compared = (several & (beside[0] | beside[1]))[group]
+            tied = (one != two)[group]
+            compared &= new | ~tied
+            other = np.where(doc == one[group], two[group], one[group])
+            kept = tied | compared
+            yield arrow_rows(KIN, [x[kept] for x in (doc, other, at, before, after, compared)])
+
+    dealt = places.repartition("key").sortWithinPartitions("key", "around", "doc_id", "at")
+    return dealt.mapInArrow(tie, "doc_id long, other long, at int, before byte, after byte, open boolean")
 
-    wanted = wanted.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("piece").alias("pieces"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.join(wanted, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "pieces")
-    return found.mapInArrow(cut, "doc_id long, piece int, shingles binary").dropDuplicates(["doc_id", "piece"])
 
+#: Surroundings of a place as short hashes of words; ``low`` and ``high`` tell how far its compact window reaches.
+SCENE = pa.schema(
+    [("key", pa.int64()), ("doc_id", pa.int64()), ("other", pa.int64()), ("at", pa.int32()), ("low", pa.int8()), ("high", pa.int8())]
+    + [("before", pa.int8()), ("after", pa.int8()), ("words", pa.binary())]
+)
+SCENE_DDL = "key long, doc_id long, other long, at int, low byte, high byte, before byte, after byte, words binary"
 
-def _counts(values: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """How often each of ``values`` occurs in each stretch of ``shingles``."""
-    sums = np.cumsum(np.pad(values[:, None] == shingles, ((0, 0), (1, 0))), axis=1)
-    return sums[:, SPAN:] - sums[:, :-SPAN]
 
+def surroundings(docs: DataFrame, kin: DataFrame, like: Likeness) -> DataFrame:
+    """Rows of ``SCENE`` for the open places."""
 
-def _cover(covered: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
-    steps = np.bincount(first, minlength=len(covered) + 1) - np.bincount(last + 1, minlength=len(covered) + 1)
-    covered |= np.cumsum(steps)[:-1] > 0
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_batches(batches):
+            found = []
+            for doc, text, places in zip(batch.column("doc_id").to_pylist(), texts, batch.column("places"), strict=True):
+                words = word_hashes(text)
+                hashes = shingle_hashes(words)
+                left, center, right = compact_windows(hashes, like.half - SHINGLE + 1)
+                at, other = (places.values.field(k).to_numpy() for k in (0, 1))
+                known = np.isin(at, center)
+                at, other = at[known].astype(np.int64), other[known]
+                if len(at):
+                    window = np.searchsorted(center, at)
+                    short = np.pad((words >> np.uint64(32)).astype(np.uint32), SIDE)
+                    around = np.lib.stride_tricks.sliding_window_view(short, AROUND)[at]
+                    reach = at - left[window], right[window] - at, at, len(words) - at - SHINGLE
+                    found.append([hashes[at].view(np.int64), np.full(len(at), doc), other, at, *(np.minimum(x, SIDE) for x in reach), around])
+            if found:
+                *columns, around = map(np.concatenate, zip(*found, strict=True))
+                sizes = np.arange(len(around) + 1, dtype=np.int32) * (4 * AROUND)
+                packed = pa.Array.from_buffers(pa.binary(), len(around), [None, pa.py_buffer(sizes), pa.py_buffer(np.ascontiguousarray(around))])
+                yield arrow_rows(SCENE, [*(x.astype(f.type.to_pandas_dtype()) for x, f in zip(columns, SCENE, strict=False)), packed])
 
+    wanted = kin.where("open").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("at", "other")).alias("places"))
+    found = docs.join(wanted, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places")
+    return found.mapInArrow(cut, SCENE_DDL)
 
-def similar_parts(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which shingles of ``a`` and ``b`` lie in stretches around ``at_a`` and ``at_b`` that have ``needed`` shingles in common.
 
-    Repeats count, the order does not.  Shingles of one side only are left out at the ends.
+def similar_parts(rows: dict[str, np.ndarray], words: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(first, end, links)`` for surroundings in the rows of ``words``.
+
+    ``first`` and ``end`` bound the words that lie in a similar stretch of another document
+    with the same key; ``first`` is not before ``end`` if there are none.  ``links`` has pairs
+    of rows that tie all similar ones together.
     """
-    covered = np.zeros(len(a), bool), np.zeros(len(b), bool)
-    # Most stretches agree place by place.
-    for shift in np.unique(at_b - at_a).tolist():
-        from_a, from_b = max(0, -shift), max(0, shift)
-        n = min(len(a) - from_a, len(b) - from_b)
-        equal = (a[from_a : from_a + n] == b[from_b : from_b + n]) & (a[from_a : from_a + n] != 0)
-        sums = np.cumsum(np.pad(equal, (1, 0)))
-        good = np.flatnonzero(sums[SPAN:] - sums[:-SPAN] >= needed)
-        if len(good):
-            places = np.flatnonzero(equal)
-            first, last = places[np.searchsorted(places, good)], places[np.searchsorted(places, good + SIDE, side="right") - 1]
-            _cover(covered[0], first + from_a, last + from_a)
-            _cover(covered[1], first + from_b, last + from_b)
-    common = np.isin(a, b) & (a != 0), np.isin(b, a) & (b != 0)
-    for places in zip(at_a.tolist(), at_b.tolist(), strict=True):
-        near = [slice(p - SIDE, p + SIDE + 1) for p in places]
-        if min(np.count_nonzero(c[s]) for c, s in zip(common, near, strict=True)) < needed:
-            continue
-        if not any((c[s] & ~k[s]).any() for c, k, s in zip(common, covered, near, strict=True)):
-            continue
-        one, two = a[near[0]], b[near[1]]
-        values = np.intersect1d(one, two)
-        values = values[values != 0]
-        if len(values) == 0:
-            continue
-        in_one, in_two = _counts(values, one), _counts(values, two)
-        shared = np.zeros((SPAN, SPAN), np.float32)
-        for times in range(1, min(in_one.max(), in_two.max()) + 1):
-            shared += (in_one >= times).astype(np.float32).T @ (in_two >= times).astype(np.float32)
-        good = shared >= needed
-        if good.any():
-            ends = [np.flatnonzero(good.any(axis=axis))[[0, -1]] + [0, SIDE] for axis in (1, 0)]
-            parts = [x[low : high + 1] for x, (low, high) in zip((one, two), ends, strict=True)]
-            for k, other in ((0, 1), (1, 0)):
-                inside = np.flatnonzero(np.isin(parts[k], parts[other]) & (parts[k] != 0)) + ends[k][0] + near[k].start
-                covered[k][inside[0] : inside[-1] + 1] = True
-    return covered
+    n = len(words)
+    # One line for each word, as all rows are looked at together.
+    sums = np.zeros((AROUND + 1, n), np.uint64)
+    np.cumsum(words.T * _POWERS.up_to(AROUND)[:, None], axis=0, out=sums[1:])
+    powers, salt = _POWERS.down_to(AROUND + 1), _mixed(rows["key"].view(np.uint64))
+    least, most = np.minimum(rows["doc_id"], rows["other"]), np.maximum(rows["doc_id"], rows["other"])
+    text_first, text_end = SIDE - rows["before"].astype(int), SIDE + SHINGLE + rows["after"].astype(int)
+    first, end, label, links = np.full(n, AROUND), np.zeros(n, int), np.arange(n), []
+
+    def run(chosen: np.ndarray, i: int, j: int) -> np.ndarray:
+        return _mixed((sums[j][chosen] - sums[i][chosen]) * powers[i])
+
+    def mark(values: np.ndarray, parts: list[tuple[np.ndarray, int, int]]) -> None:
+        """Note the parts, each of some rows, whose values several documents have."""
+        order = np.argsort(values)
+        ordered = values[order]
+        new = np.flatnonzero(_begins(ordered))
+        sizes = np.diff(np.append(new, len(order)))
+        who = np.concatenate([p[0] for p in parts])[order]
+        shared = np.repeat((sizes > 1) & (np.minimum.reduceat(least[who], new) != np.maximum.reduceat(most[who], new)), sizes)
+        if not shared.any():
+            return
+        lowest = np.repeat(np.minimum.reduceat(label[who], new), sizes)
+        moved = shared & (label[who] > lowest)
+        links.append(np.stack([label[who[moved]], lowest[moved]], axis=1))
+        label[who[moved]] = lowest[moved]
+        found, begin = np.zeros(len(order), bool), 0
+        found[order] = shared
+        for chosen, i, j in parts:
+            hit = chosen[found[begin : begin + len(chosen)]]
+            first[hit], end[hit] = np.minimum(first[hit], i), np.maximum(end[hit], j)
+            begin += len(chosen)
+
+    for i in range(SIDE + SHINGLE - like.one, SIDE + 1):
+        alive = np.flatnonzero(rows["low"] >= SIDE - i)
+        for j in range(max(SIDE + SHINGLE, i + like.half), i + like.one + 1):
+            alive = alive[rows["high"][alive] >= j - SIDE - SHINGLE]
+            own = run(alive, i, j) + salt[alive]
+            again = _repeated(own)
+            alive, own = alive[again], own[again]
+            if not len(alive):
+                break
+            if j - i == like.one:
+                mark(own, [(alive, i, j)])
+                continue
+            rest, values, parts = like.two - (j - i), [], []
+            for gap in range(like.gap + 1):
+                for a, b in ((j + gap, j + gap + rest), (i - gap - rest, i - gap)):
+                    inside = (text_first[alive] <= a) & (text_end[alive] >= b)
+                    chosen = alive[inside]
+                    values.append(_mixed(own[inside]) + run(chosen, a, b))
+                    parts.append((chosen, min(i, a), max(j, b)))
+            if sum(map(len, values)):
+                mark(np.concatenate(values), parts)
+    return first, end, np.unique(np.concatenate(links), axis=0) if links else np.empty((0, 2), int)
 
 
 PART = pa.schema([("doc_id", pa.int64()), ("other", pa.int64()), ("first_word", pa.int32()), ("last_word", pa.int32())])
 
 
-def similar_passages(docs: DataFrame, links: DataFrame, needed: int) -> DataFrame:
-    """``(doc_id, other, first_word, last_word)`` of the similar stretches around linked places, for both documents."""
-    swap = F.col("doc_a") > F.col("doc_b")
-    ends = [F.when(swap, F.col(f"{c}_{y}")).otherwise(F.col(f"{c}_{x}")).alias(f"{c}_{x}") for x, y in ("ab", "ba") for c in ("doc", "at")]
-    pieces = [F.floor(F.col(f"at_{x}") / PIECE).cast("int").alias(f"piece_{x}") for x in "ab"]
-    place = (F.col("at_a") % PIECE * PIECE + F.col("at_b") % PIECE).alias("place")
-    pairs = stage(
-        links.select(*ends).select("doc_a", "doc_b", *pieces, place)
-        .groupBy("doc_a", "piece_a", "doc_b", "piece_b").agg(F.collect_set("place").alias("places")),
-        "passage_candidates",
-    )
-    one, two = (pairs.select(F.col(f"doc_{x}").alias("doc_id"), F.col(f"piece_{x}").alias("piece")) for x in "ab")
-    found = stage(text_pieces(docs, one.unionByName(two)), "passage_pieces")
-    one, two = (found.toDF(f"doc_{x}", f"piece_{x}", f"shingles_{x}") for x in "ab")
+def similar_passages(scenes: DataFrame, like: Likeness) -> DataFrame:
+    """Rows of ``PART``: similar stretches, without ``other``, and linked documents, without words."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for r in batch.to_pylist():
-                at = np.array(r["places"])
-                a, b = (np.frombuffer(r[f"shingles_{x}"], np.uint32) for x in "ab")
-                covered = similar_parts(a, b, at // PIECE + SIDE, at % PIECE + SIDE, needed)
-                for x, y, part in zip("ab", "ba", covered, strict=True):
-                    edges = np.flatnonzero(np.diff(np.pad(part, 1).astype(np.int8))) + r[f"piece_{x}"] * PIECE - SIDE
-                    rows += [(r[f"doc_{x}"], r[f"doc_{y}"], i, j + SHINGLE - 2) for i, j in edges.reshape(-1, 2).tolist()]
-            yield arrow_rows(PART, list(zip(*rows, strict=True)) or [[]] * 4)
-
-    joined = pairs.join(one, ["doc_a", "piece_a"]).join(two, ["doc_b", "piece_b"])
-    return joined.mapInArrow(compare, "doc_id long, other long, first_word int, last_word int")
+        for table in whole_keys(batches):
+            rows = {name: table.column(name).to_numpy() for name in SCENE.names[:-1]}
+            words = np.frombuffer(b"".join(table.column("words").to_pylist()), np.uint32).reshape(-1, AROUND)
+            first, end, links = similar_parts(rows, words, like)
+            found = np.flatnonzero(first < end)
+            begin = rows["at"][found] - SIDE
+            none = pa.nulls(len(found), pa.int64())
+            yield arrow_rows(PART, [rows["doc_id"][found], none, begin + first[found], begin + end[found] - 1])
+            pairs = np.unique(rows["doc_id"][links], axis=0)
+            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+            none = pa.nulls(len(pairs), pa.int32())
+            yield arrow_rows(PART, [pairs[:, 0], pairs[:, 1], none, none])
+
+    dealt = scenes.repartition("key").sortWithinPartitions("key")
+    return dealt.mapInArrow(compare, "doc_id long, other long, first_word int, last_word int")
 
 
 def shared_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -365,22 +378,24 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     ``docs`` has ``doc_id`` (whole numbers) and ``text``; other columns are ignored.
     A passage has ``LEAST`` words at least; it may differ in some, as long as
-    ``similarity`` of the two stretches' shingles are common, repeats counted.
+    ``similarity`` of the two stretches' shingles are common (0.74 or more).
     ``passages`` lists the shared parts as ``(first_word, last_word)``, without the
     differing words at their ends.  ``n_words`` is their total length, and
     ``class_id`` is the smallest ``doc_id`` that shared passages lead to.  Documents
     without one, rows without a ``doc_id`` and repeats within a document are left out.
     """
-    needed = int(np.ceil(2 * SPAN * similarity / (1 + similarity) - 1e-9))
-    links = stage(link_places(find_places(docs, frequent_shingles(docs), SPAN - needed)), "passage_links")
-    same = links.where("same").select(
-        F.col("doc_b").alias("doc_id"),
-        F.col("doc_a").alias("other"),
-        (F.col("at_b") - F.col("before")).alias("first_word"),
-        (F.col("at_b") + F.col("after") + (SHINGLE - 1)).alias("last_word"),
+    like = Likeness(similarity)
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    kin = stage(tie_places(find_places(docs, like)), "passage_places")
+    same = kin.where("doc_id != other").select(
+        "doc_id",
+        "other",
+        (F.col("at") - F.col("before")).alias("first_word"),
+        (F.col("at") + F.col("after") + (SHINGLE - 1)).alias("last_word"),
     )
-    found = same.unionByName(stage(similar_passages(docs, links.where("not same"), needed), "similar_passages"))
-    classes, _ = star_components(found.select("doc_id", "other").distinct(), new_run_dir(docs.sparkSession, "passages"), "doc_id", "other")
+    found = same.unionByName(stage(similar_passages(surroundings(docs, kin, like), like), "similar_passages"))
+    links = found.where("other is not null").select("doc_id", "other").distinct()
+    classes, _ = star_components(links, new_run_dir(docs.sparkSession, "passages"), "doc_id", "other")
     begun = F.array().cast("array<struct<first_word:int,last_word:int>>")
 
     def extend(parts, part):
@@ -393,7 +408,7 @@ def shared_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         return F.when((F.size(parts) > 0) & (last["last_word"] + 1 >= part["first_word"]), joined).otherwise(F.array_append(parts, part))
 
     # Of the parts that begin at one word, the longest holds the others.
-    parts = found.groupBy("doc_id", "first_word").agg(F.max("last_word").alias("last_word"))
+    parts = found.where("first_word is not null").groupBy("doc_id", "first_word").agg(F.max("last_word").alias("last_word"))
     parts = parts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "last_word"))).alias("parts")).select(
         "doc_id", F.aggregate("parts", begun, extend).alias("passages")
     )

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from linkgraph.llm.passages import AROUND, LEAST, SHINGLE, SIDE, SPAN, Likeness, shared_passages, similar_parts
+from linkgraph.llm.passages import AROUND, LEAST, SHINGLE, SIDE, SPAN, Likeness, find_places, shared_passages, similar_parts
 
 
 def compared(texts: dict[int, list[str]], similarity: float) -> dict[int, set[int]]:
@@ -74,6 +74,19 @@ def test_near_copies_are_linked_without_comparing_all_pairs():
     assert not label.any()
 
 
+def test_places_of_a_text_do_not_depend_on_other_documents(spark):
+    """Frequent phrases of the other documents change nothing.  The words are made up for the test."""
+    rng = random.Random(8)
+    phrase, own = ([f"w{rng.randrange(10**9)}" for _ in range(n)] for n in (60, 100))
+    text = " ".join(own[:50] + phrase + own[50:])
+    others = [(d, " ".join(phrase)) for d in range(1, 200)]
+    alone, among = (
+        find_places(spark.createDataFrame([(0, text), *rows], "doc_id long, text string"), Likeness(0.8)).where("doc_id = 0").collect()
+        for rows in ([], others)
+    )
+    assert sorted(alone) == sorted(among) and alone
+
+
 def test_a_similarity_that_allows_more_than_two_equal_runs_is_refused():
     with pytest.raises(ValueError, match="similarity"):
         Likeness(0.6)

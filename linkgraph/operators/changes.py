@@ -92,6 +92,19 @@ def merge_link_changes(
     )
 
 
+def presence_before_and_after(pagelinks: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(pl_from, pl_target_id, mask)``: bit 0 is set for links of ``pagelinks``, bit 1 for those present after ``changes``.
+
+    ``changes`` are valid, and the links after them are those of :func:`merge_link_changes`.
+    """
+    inserted = F.max_by(F.col("action") == "insert", _latest(["event_time", "change_id"])).alias("_inserted")
+    base = pagelinks.where(F.col("pl_from").isNotNull()).select(*LINK_KEY).distinct().withColumn("_before", F.lit(True))
+    joined = base.join(changes.groupBy(*LINK_KEY).agg(inserted), LINK_KEY, "full")
+    before = F.coalesce("_before", F.lit(False))
+    mask = before.cast("long") + F.coalesce("_inserted", before).cast("long") * 2
+    return joined.select(*LINK_KEY, mask.alias("mask")).where("mask != 0")
+
+
 def daily_link_churn(changes: DataFrame) -> DataFrame:
     """Inserts and deletes per linking page and UTC day of ``event_time``."""
     return changes.groupBy("pl_from", utc_day("event_time").alias("day")).agg(

@@ -121,14 +121,12 @@ def incremental_components(spark: SparkSession, root: str) -> DataFrame:
     t = dump_tables(spark, root)
     folder = run_folder(spark, "incremental")
     ws = Workspace(spark, folder)
-    old_pairs = ws.materialize(pipeline.mutual_links(t), "pairs_before")
+    # One pass over the links finds the pairs of both states.
+    masks = changes.presence_before_and_after(t.pagelinks, changes.valid_changes(table(spark, root, "link_changes")))
+    edges = pipeline.graph_edges(pipeline.DumpTables(t.page, masks, t.redirect, t.linktarget), carry=("mask",))
+    pairs = ws.materialize(changes.pair_presence(edges), "pairs")
+    old_pairs, new_pairs = (pairs.where(F.getbit("mask", F.lit(bit)) == 1).select("page_a", "page_b") for bit in (0, 1))
     old_run, _ = star_components(old_pairs, f"{folder}/before")
     old_labels = ws.materialize(old_run.withColumnRenamed("vertex", "pageid"), "components_before")
-    merged = changes.merge_link_changes(
-        t.pagelinks, changes.valid_changes(table(spark, root, "link_changes"))
-    )
-    new_pairs = ws.materialize(
-        pipeline.mutual_links(pipeline.DumpTables(t.page, merged, t.redirect, t.linktarget)), "pairs_after"
-    )
     updated = components.update_components(old_pairs, old_labels, new_pairs, f"{folder}/after")
     return ws.materialize(updated, "components_after")

@@ -84,3 +84,14 @@ def test_day_and_hour_do_not_depend_on_session_time_zone(spark):
         assert row.h == dt.datetime(2026, 11, 3, 23, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_both_link_states_in_one_pass_equal_the_merge(spark):
+    """Made-up rows, some repeated, with NULL ends and several changes to one link."""
+    base = spark.createDataFrame([(1, 0, 10), (1, 0, 10), (2, 0, 20), (None, 0, 30), (3, 0, None), (4, 0, 40)], PAGELINKS)
+    log = [(1, 2, 20, "delete", 2), (2, 2, 20, "insert", 1), (3, 5, 50, "insert", 3), (4, 4, 40, "delete", 1), (5, 4, 40, "insert", 2), (6, 6, 60, "delete", 3)]
+    valid = changes.valid_changes(spark.createDataFrame([(i, a, 0, b, action, ts(d), ts(d, 1)) for i, a, b, action, d in log], LINK_CHANGES))
+    masks = {(r.pl_from, r.pl_target_id): r.mask for r in changes.presence_before_and_after(base, valid).collect()}
+    assert masks == {(1, 10): 3, (2, 20): 1, (3, None): 3, (4, 40): 3, (5, 50): 2}
+    after = {(r.pl_from, r.pl_target_id) for r in changes.merge_link_changes(base, valid).collect()}
+    assert after == {link for link, mask in masks.items() if mask & 2}

@@ -148,6 +148,28 @@ def test_regions(spark, scratch, seed):
     assert got == [(p, component[p], region(p)) for p in pages]
 
 
+def test_regions_shuffle_no_links_in_rounds(spark, scratch, monkeypatch):
+    """Each round of labels only shuffles what pages send along their links."""
+    shuffles, write = [], LoopTable.write
+
+    def counted(table, df, **figures):
+        if {"label", "changed"} <= set(df.columns):
+            shuffles.append((table.versions, df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")))
+        return write(table, df, **figures)
+
+    monkeypatch.setattr(LoopTable, "write", counted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = [(0, i) for i in range(1, 9)] + [(i, 0) for i in range(1, 9)] + [(50, 3), (4, 60)]
+    try:
+        got = rows(regions.link_graph_regions(frame(spark, links, "src long, dst long"), scratch))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [*((i, 0, "core") for i in range(9)), (50, 50, "in"), (60, 60, "out")]
+    later = [n for version, n in shuffles if version]
+    assert len(later) > 3 and max(later) == 1
+
+
 def test_regions_without_cycles_or_links(spark, scratch):
     got = regions.link_graph_regions(frame(spark, [(1, 2), (2, 3)], "src long, dst long"), f"{scratch}/a")
     assert rows(got) == [(1, 1, "core"), (2, 2, "out"), (3, 3, "out")]

@@ -2,63 +2,87 @@
 
 The rank of a page is the chance to be there for a reader who follows a random link with
 probability ``damping`` and otherwise, or where there is no link, goes to any page.  Pages
-without links only scale all ranks alike.  So ranks are proportional to the sum, over
-all walks of links that end at a page, of the chance to take them, and the loop
-adds up walks by their length.
+without links only scale all ranks alike.  So ranks are proportional to the solution of
+``total = 1 + received``, where a page passes ``damping`` of its total on to the pages it links to.
+
+What is missing in this equation is passed on along the links, several times in one Spark job, and
+then so much of each step is added to the totals that least is missing.  Links are stored in buckets,
+so that a step only shuffles what pages pass on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.sources.io import LoopTable, Workspace
+from linkgraph.sources.io import BucketedStore, LoopTable
+
+#: How often what is missing is passed on in one Spark job.
+STEPS = 5
+
 
-#: Lengths of walks that are added in one Spark job.
-LENGTHS_PER_JOB = 4
+def _sum(columns: list[Column]) -> Column:
+    total = columns[0]
+    for column in columns[1:]:
+        total = total + column
+    return total
 
 
 def page_rank(edges: DataFrame, work_dir: str, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """``(pageid, rank)`` for every page of distinct links ``(src, dst)``; ranks sum to 1.
 
-    Every rank is within ``tolerance`` of the exact one, relative to it.  The loop stops when what
-    longer walks can add is proven to be that small everywhere: if the latest two lengths
-    together add at most ``shrink`` times as much to any page as the two before, all longer
-    walks together add at most ``shrink / (1 - shrink)`` times the latest two.  Or else when the
-    total that is still under way, which shrinks by ``damping`` with each length, is small enough
-    for a single page.
+    Every rank is within ``tolerance`` of the exact one, relative to it.  A page's limit is a small share
+    of the mean of one and of what it receives when every total is one.  If no page misses more than its
+    limit, every total is off by that share of the exact one at most.  Parts below a fifth of the limit
+    wait on their page until more has come together.
     """
     if not 0 < damping < 1 or not 0 < tolerance < 1:
         raise ValueError("damping and tolerance must lie between 0 and 1")
-    ws = Workspace(edges.sparkSession, work_dir)
-    out = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    links = ws.materialize(edges.select("src", "dst").join(out, "src"), "links")
-    pages = links.select(F.explode(F.array("src", "dst")).alias("pageid")).distinct()
-    # Chances of the latest three lengths and of all so far, for a reader who starts on every page once.
-    state, table = pages.select("pageid", *(F.lit(x).alias(c) for c, x in (("total", 1.0), ("last", 1.0)))), LoopTable(f"{ws.root}/ranks")
-    small = tolerance / 2  # the sum of all ranks has the same error
+    spark, root = edges.sparkSession, work_dir.rstrip("/")
+    store = BucketedStore(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    links = store.write(edges.select("src", "dst"), f"{root}/links.parquet", "src")
+
+    def passed_on(pages: DataFrame, value: Column) -> DataFrame:
+        sent = pages.select(F.col("pageid").alias("src"), (value * F.col("share")).cast("float").alias("part"))
+        return links.join(sent, "src").groupBy(F.col("dst").alias("pageid")).agg(F.sum("part").alias("received"))
+
+    out = links.groupBy(F.col("src").alias("pageid")).agg((F.lit(damping) / F.count(F.lit(1))).cast("float").alias("share"))
+    start = out.join(passed_on(out, F.lit(1.0)), "pageid", "full").select("pageid", "share", F.coalesce("received", F.lit(0.0)).cast("float").alias("first"))
+    table = LoopTable(f"{root}/ranks", store)
+    state, found = table.write(start, pages=F.count(F.lit(1)), linking=F.count("share"))
+    # With the same total everywhere, as much is missing on some pages as is too much on others.
+    even = found["pages"] / (found["pages"] - damping * found["linking"]) if found["pages"] else 1.0
+    state = state.select("pageid", "share", "first", F.lit(even).alias("total"), (1 - even + even * F.col("first")).alias("missing"))
+    limit = 0.99 * tolerance / (2 + tolerance) * (1 + F.col("first")) / 2
+    sent = lambda value: F.when(F.abs(value) > limit / STEPS, value).otherwise(0.0)
+    names = ["missing", *(f"step_{k}" for k in range(1, STEPS + 1))]
+    passed = [sent(F.col(name)) for name in names[:-1]]
+    settled = [value - F.col(name) for value, name in zip(passed, names[1:], strict=True)]
     while True:
-        steps = [state.select("pageid", F.col("last").alias("step"))]
-        for _ in range(LENGTHS_PER_JOB):
-            before = steps[-1].select(F.col("pageid").alias("src"), "step")
-            steps.append(links.join(before, "src").groupBy(F.col("dst").alias("pageid")).agg(F.sum(F.col("step") * F.col("share")).alias("step")))
-        parts = [state.select("pageid", "total", F.lit(0).alias("length"), F.lit(0.0).alias("step"))]
-        parts += [s.select("pageid", F.col("step").alias("total"), F.lit(k).alias("length"), "step") for k, s in enumerate(steps[1:], 1)]
-        every = parts[0]
-        for part in parts[1:]:
-            every = every.unionByName(part)
-        at = lambda back: F.sum(F.when(F.col("length") == LENGTHS_PER_JOB - back, F.col("step")).otherwise(0.0))
-        grown = every.groupBy("pageid").agg(F.sum("total").alias("total"), at(0).alias("last"), at(1).alias("one_before"), at(2).alias("two_before"))
-        latest, earlier = F.col("last") + F.col("one_before"), F.col("one_before") + F.col("two_before")
-        state, found = table.write(
-            grown,
-            shrink=F.max(F.try_divide(latest, earlier)),
-            part=F.max(latest / F.col("total")),
-            under_way=F.sum("last"),
-            total=F.sum("total"),
-        )
-        if not found["total"]:
-            return state.select("pageid", F.col("total").alias("rank"))
-        shrink = found["shrink"] or 0.0
-        if shrink < 1 and found["part"] * shrink / (1 - shrink) <= small or found["under_way"] * damping / (1 - damping) <= small:
-            return state.select("pageid", (F.col("total") / found["total"]).alias("rank"))
+        every, here = state, state
+        for before, name in zip(names, names[1:], strict=False):
+            received = passed_on(here.where(F.abs(before) > limit / STEPS), F.col(before)).withColumnRenamed("received", name)
+            here = state.select("pageid", "share", "first").join(received, "pageid")
+            every = every.join(received, "pageid", "left")
+        every = every.select("pageid", *(F.coalesce(c, F.lit(0.0)).cast("float").alias(c) for c in ("share", "first", "total", *names)))
+        # Least squares: how much of each step to add.
+        columns = [*settled, F.col("missing")]
+        products = {f"p_{i}_{j}": F.sum(columns[i] * columns[j] / (1 + F.col("first"))) for i in range(STEPS) for j in range(i, STEPS + 1)}
+        stored, found = table.write(every, **products)
+        square = np.array([[found[f"p_{min(i, j)}_{max(i, j)}"] or 0.0 for j in range(STEPS)] for i in range(STEPS)])
+        best = np.linalg.lstsq(square, np.array([found[f"p_{i}_{STEPS}"] or 0.0 for i in range(STEPS)]), rcond=1e-12)[0]
+        # All of each step leaves less missing in any case, so the other choice must be at least as good.
+        left = lambda shares: F.col("missing") - _sum([float(s) * c for s, c in zip(shares, settled, strict=True)])
+        whole = [1.0] * STEPS
+        sums = stored.agg(F.sum(F.abs(left(best))), F.sum(F.abs(left(whole)))).first()
+        shares = best if (sums[0] or 0.0) <= (sums[1] or 0.0) else whole
+        total = F.col("total") + _sum([float(s) * c for s, c in zip(shares, passed, strict=True)])
+        state = stored.select("pageid", "share", "first", total.alias("total"), left(shares).alias("missing"))
+        ranks = F.col("total") + F.col("missing")
+        unsettled, whole_sum = state.agg(F.count_if(F.abs("missing") > limit), F.sum(ranks)).first()
+        if not unsettled:
+            ranked = state.select("pageid", (ranks / (whole_sum or 1.0)).alias("rank"))
+            ranked, _ = LoopTable(f"{root}/result").write(ranked)
+            store.close()
+            return ranked

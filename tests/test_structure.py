@@ -1,6 +1,7 @@
 """Ranking, regions, communities, cores, triangles and bridges against plain versions on small random graphs."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -126,6 +127,25 @@ def test_page_rank(spark, scratch, links):
     assert all(abs(got[p] - rank[p]) <= 0.001 * rank[p] for p in pages)
 
 
+def test_ranks_shuffle_no_links_in_rounds(spark, scratch, monkeypatch):
+    """Only what pages pass on is shuffled, by the page that receives it."""
+    shuffled, write = [], LoopTable.write
+
+    def noted(table, df, **figures):
+        if table.versions:
+            shuffled.extend(re.findall(r"Exchange hashpartitioning\((\w+)#", df._jdf.queryExecution().executedPlan().toString()))
+        return write(table, df, **figures)
+
+    monkeypatch.setattr(LoopTable, "write", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranking.page_rank(frame(spark, [(1, 2), (2, 3), (3, 1), (1, 3)], "src long, dst long"), scratch, tolerance=0.5)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert set(shuffled) == {"dst"}
+
+
 @pytest.mark.parametrize("seed", [7, 8])
 def test_regions(spark, scratch, seed):
     rng = random.Random(seed)
